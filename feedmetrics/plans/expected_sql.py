@@ -171,3 +171,145 @@ WHERE topic = 'feed-posts'"""
 
 MESSAGE_DEDUP_SQL = """SELECT DISTINCT topic, "partition", "offset", key, value, "timestamp" FROM (
   SELECT * FROM post_messages UNION ALL SELECT * FROM postal_messages)"""
+
+# ------------------------------------------------------------------ feed posts
+
+FILTER_LANGUAGE_SQL = "SELECT post_id, created_at, lang, text, contributors FROM feed_posts WHERE lang IN ('fr')"
+
+TRACK_TERMS_SQL = """SELECT post_id, created_at, lang, text, contributors FROM feed_posts
+WHERE text IS NOT NULL
+  AND list_has_any(regexp_split_to_array(lower(text), '[ \\t\\n\\r\\f\\x0B]+'), ['#big_data', '#spark'])"""
+
+POST_TEXTS_SQL = "SELECT text FROM feed_posts"
+
+POST_DETAILS_SQL = "SELECT text, contributors, lang FROM feed_posts"
+
+_TOKENS = """SELECT post_id, created_at, lang, unnest(string_split(text, ' ')) AS token FROM feed_posts"""
+
+HASHTAGS_SQL = f"SELECT token AS hashtag FROM ({_TOKENS}) WHERE starts_with(token, '#')"
+
+HASHTAGS_BY_LANGUAGE_SQL = f"SELECT token AS hashtag FROM ({_TOKENS}) WHERE starts_with(token, '#') AND lang = 'fr'"
+
+HASHTAGS_WITH_PREFIX_SQL = (
+    f"SELECT token AS hashtag FROM ({_TOKENS}) WHERE starts_with(token, '#big_data') AND lang = 'fr'"
+)
+
+# Brute force: every occurrence copied into each of the 20 windows that hold it.
+HASHTAG_WINDOW_COUNTS_SQL = f"""WITH tags AS (
+  SELECT created_at, token AS hashtag FROM ({_TOKENS}) WHERE starts_with(token, '#') AND lang = 'fr'
+),
+starts AS (
+  SELECT (epoch_us(created_at) // 15000000 - k) * 15000000 AS start_us, hashtag
+  FROM tags, range(0, 20) AS r(k)
+)
+SELECT timezone('UTC', make_timestamptz(start_us)) AS window_start,
+       timezone('UTC', make_timestamptz(start_us + 300000000)) AS window_end,
+       hashtag, count(*) AS tag_count
+FROM starts GROUP BY start_us, hashtag"""
+
+HASHTAG_TOP_K_SQL = f"""WITH counts AS (
+  SELECT lang, token AS hashtag, count(*) AS tag_count
+  FROM ({_TOKENS}) WHERE starts_with(token, '#') AND lang IS NOT NULL GROUP BY lang, token
+),
+ranked AS (
+  SELECT lang, CAST(row_number() OVER (PARTITION BY lang ORDER BY tag_count DESC, hashtag ASC) AS INTEGER) AS rank,
+         hashtag, tag_count FROM counts
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+# ---------------------------------------------------------------------- retail
+
+_INT = "TRY_CAST(trunc(TRY_CAST(trim({c}) AS DECIMAL(38, 18))) AS INTEGER)"
+_DBL = "TRY_CAST(trim({c}) AS DOUBLE)"
+
+RETAIL_IDENTIFIERS_SQL = f"""SELECT {_INT.format(c='_c0')} AS client_id, {_INT.format(c='"StockCode"')} AS stock_code,
+       {_INT.format(c='"InvoiceNo"')} AS invoice_no FROM retail_lines"""
+
+_LINE_TOTAL = (
+    f"round(CAST(CAST({_DBL.format(c='Quantity')} * {_DBL.format(c='UnitPrice')} AS VARCHAR) AS DECIMAL(38, 20)), 2)"
+    "::DOUBLE"
+)
+
+_ENRICHED_CTE = f"""enriched AS (
+  SELECT _c0 AS client_id, "InvoiceNo", {_INT.format(c='"StockCode"')} AS "StockCode", "Description", "Quantity",
+         "InvoiceDate", "UnitPrice", "Country", 50 AS constant_value,
+         concat_ws('|', "InvoiceNo", _c0) AS order_key, {_LINE_TOTAL} AS line_total,
+         {{now_ts}} AS created_at
+  FROM retail_lines
+),
+discounted AS (
+  SELECT *, CASE WHEN line_total > 15 THEN 3 ELSE 0 END AS flat_discount FROM enriched
+),
+priced AS (
+  SELECT *, line_total - flat_discount AS net_total,
+         CASE WHEN line_total < 15 THEN 0 WHEN line_total <= 20 THEN 3 WHEN line_total > 20 THEN 4 END
+           AS tier_discount
+  FROM discounted
+)"""
+
+RETAIL_ENRICH_SQL = f"WITH {_ENRICHED_CTE}\nSELECT * FROM priced"
+
+RETAIL_UNDISCOUNTED_SQL = (
+    f"WITH {_ENRICHED_CTE}\nSELECT * FROM priced "
+    "WHERE tier_discount = 0 AND \"Country\" IN ('United Kingdom', 'France', 'USA')"
+)
+
+RETAIL_COUNTRY_TOTALS_SQL = (
+    f"WITH {_ENRICHED_CTE}\nSELECT \"Country\", count(*) AS line_count, sum(net_total) AS net_sum "
+    "FROM priced GROUP BY \"Country\""
+)
+
+INTEGER_DIVIDE_SQL = f"""SELECT q AS quantity, CAST(CASE WHEN q IS NOT NULL THEN trunc(q / 12) END AS DOUBLE) AS full_packs
+FROM (SELECT {_INT.format(c='Quantity')} AS q FROM retail_lines)"""
+
+# ---------------------------------------------------------------------- orders
+
+_LINES = "SELECT orderid AS line_orderid, linenumber, productid, quantity FROM order_lines"
+_ORDERS = "SELECT orderid AS order_orderid, customerid, orderdate, status FROM shop_orders"
+
+JOIN_INNER_SQL = f"SELECT * FROM ({_LINES}) l JOIN ({_ORDERS}) o ON l.line_orderid = o.order_orderid"
+
+JOIN_FULL_OUTER_SQL = f"SELECT * FROM ({_LINES}) l FULL OUTER JOIN ({_ORDERS}) o ON l.line_orderid = o.order_orderid"
+
+JOIN_THREE_WAY_SQL = f"""SELECT l.line_orderid, l.linenumber, l.productid AS line_productid, l.quantity,
+       o.order_orderid, o.customerid, o.orderdate, o.status,
+       p.productid AS product_productid, p.name, p.category, p.listprice
+FROM ({_LINES}) l JOIN ({_ORDERS}) o ON l.line_orderid = o.order_orderid
+JOIN products p ON l.productid = p.productid"""
+
+LENIENT_CAST_SQL = f"""SELECT {_INT.format(c='orderid')} AS orderid, {_INT.format(c='productid')} AS productid,
+       {_INT.format(c='quantity')} AS quantity FROM order_lines"""
+
+# ------------------------------------------------------------------------ text
+
+# Space tokens with trailing empty tokens dropped: '' -> [''], spaces only -> [].
+_SPACE_TOKENS = """CASE WHEN {c} = '' THEN [''] WHEN rtrim({c}, ' ') = '' THEN []::VARCHAR[]
+     ELSE string_split(rtrim({c}, ' '), ' ') END"""
+
+ROW_COUNT_SQL = "SELECT count(*) AS line_count FROM text_lines"
+
+# Full Unicode upper-casing expands 'ß' to 'SS' and the Latin ligatures to their
+# letters; DuckDB maps characters one to one, so those are expanded first.
+_EXPANSIONS = (("ß", "ss"), ("ﬀ", "ff"), ("ﬁ", "fi"), ("ﬂ", "fl"), ("ﬃ", "ffi"), ("ﬄ", "ffl"), ("ﬅ", "st"), ("ﬆ", "st"))
+_EXPANDED = "value"
+for _src, _dst in _EXPANSIONS:
+    _EXPANDED = f"replace({_EXPANDED}, '{_src}', '{_dst}')"
+_UPPER = f"upper({_EXPANDED})"
+
+LINE_PROFILE_SQL = f"""SELECT {_UPPER} AS upper_text, CAST(length(value) AS INTEGER) AS n_chars,
+       contains(value, 'data') AS has_keyword, {_SPACE_TOKENS.format(c=_UPPER)} AS tokens
+FROM text_lines"""
+
+_WORDS = f"SELECT unnest({_SPACE_TOKENS.format(c='value')}) AS word FROM text_lines"
+
+WORD_COUNT_SQL = f"SELECT word, count(*) AS occurrences FROM ({_WORDS}) GROUP BY word"
+
+TRIMMED_LENGTH_SQL = """SELECT value,
+       CAST(length(regexp_replace(value, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS INTEGER) AS trimmed_length
+FROM text_lines"""
+
+FILTER_CONTAINS_SQL = f"SELECT word, 1 AS one FROM ({_WORDS}) WHERE contains(word, 'data')"
+
+TEMP_VIEW_SQL_SQL = ENGAGEMENT_BY_QUARTER_HOUR_SQL
+
+GLOBAL_VIEW_SQL_SQL = JSON_PARSE_SQL
