@@ -165,3 +165,14 @@ def timestamp_literal(now) -> Column:
     if isinstance(now, str):
         return parse_iso_utc(F.lit(now))
     return F.lit(now).cast("timestamp")
+
+
+def above_watermark(predicate: Column, event_time: ColumnOrName) -> Column:
+    """A filter condition that stays above the stream's watermark node.
+
+    The optimizer pushes a filter below ``withWatermark`` unless it refers to the
+    event-time column; pushed below, it would stop filtered-out rows from moving
+    event time forward. Guarding the predicate with the event time (which is
+    never NULL past the watermark) keeps every timed row counting toward it.
+    """
+    return F.when(as_column(event_time).isNotNull(), predicate).otherwise(F.lit(False))

@@ -129,6 +129,7 @@ def stream_topics(
     starting: str = "earliest",
     max_per_trigger: int | None = None,
     replay_horizon: str = "1 hour",
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Streaming envelopes of the named topics, each message once.
 
@@ -138,7 +139,8 @@ def stream_topics(
     long, and a copy arriving later than that is dropped as late, which is right
     for a copy. ``starting='latest'`` delivers only messages that arrive after
     the query starts. ``max_per_trigger`` caps offsets (Kafka) or files (folder)
-    per micro-batch.
+    per micro-batch. Pass ``deduplicate=False`` when a later stateful step
+    deduplicates under its own event-time watermark.
     """
     names = list(topics)
     if starting not in ("earliest", "latest"):
@@ -162,6 +164,8 @@ def stream_topics(
     envelopes = reader.parquet(glob)
     if starting == "latest":
         envelopes = envelopes.where(F.col("timestamp") > F.current_timestamp())
+    if not deduplicate:
+        return envelopes
     return envelopes.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
 
 
