@@ -12,7 +12,9 @@ Two modes:
   partials into whole buckets.
 
 Both write one folder per batch id, so a replayed batch replaces its own output,
-and both write an idle marker when a trigger found no message at all.
+and both write an idle marker when a trigger found no message at all. The marker
+follows the query's progress, not ``foreachBatch``: Spark calls that without
+input for its own watermark batches, and not at all for idle triggers.
 """
 
 from __future__ import annotations
@@ -28,7 +30,13 @@ from feedmetrics.functions.schemas import MESSAGE_ID
 from feedmetrics.operators import engagement as eng
 from feedmetrics.sinks.files import append_csv, overwrite_csv
 from feedmetrics.sources.topics import TopicCluster, stream_topics
-from feedmetrics.streaming.sinks import BatchFunction, batch_folder, consumed_rows, write_idle_marker
+from feedmetrics.streaming.sinks import (
+    BatchFunction,
+    IdleMarkerListener,
+    batch_folder,
+    consumed_rows,
+    write_idle_marker,
+)
 
 POST_TOPICS: tuple[str, ...] = ("feed-posts", "feed-posts-backfill")
 
@@ -68,6 +76,26 @@ def _trigger(writer, trigger_seconds: int | None, available_now: bool):
     return writer.trigger(processingTime=f"{trigger_seconds} seconds")
 
 
+def _start_with_idle_marker(
+    spark: SparkSession, writer, status_folder: str | None, trigger_seconds: int, available_now: bool
+) -> StreamingQuery:
+    """Start the query; write the idle marker when a trigger found no message.
+
+    A bounded run waits for the end and checks the input row count. A continuous
+    run registers a listener for the query's idle events.
+    """
+    query = _trigger(writer, trigger_seconds, available_now).start()
+    if status_folder is None:
+        return query
+    if available_now:
+        query.awaitTermination()
+        if consumed_rows(query) == 0:
+            write_idle_marker(spark, status_folder)
+    else:
+        spark.streams.addListener(IdleMarkerListener(spark, status_folder, query.id))
+    return query
+
+
 def start_engagement_stream(
     spark: SparkSession,
     brokers: str,
@@ -94,25 +122,18 @@ def start_engagement_stream(
         overwrite_csv(batch, batch_folder(output_folder, batch_id), single_file=False)
 
     writer = figures.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    query = _trigger(writer, trigger_seconds, available_now).start()
-    if available_now and status_folder is not None:
-        query.awaitTermination()
-        if consumed_rows(query) == 0:
-            write_idle_marker(spark, status_folder)
-    return query
+    return _start_with_idle_marker(spark, writer, status_folder, trigger_seconds, available_now)
 
 
-def partial_figures_writer(output_folder: str, status_folder: str | None, now=None):
-    """Batch function: a batch's own figures as one CSV folder, or the idle marker if it is empty.
+def partial_figures_writer(output_folder: str, now=None) -> BatchFunction:
+    """Batch function: a batch's own figures as one CSV folder; an empty batch writes nothing.
 
-    The idle test looks at raw messages, so a batch whose messages all fail the
-    language filter writes neither figures nor a marker.
+    A batch whose messages all fail the language filter writes an empty folder
+    and no marker: messages did arrive.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
-            if status_folder is not None:
-                write_idle_marker(batch.sparkSession, status_folder)
             return
         posts = eng.parse_posts(batch, fields=eng.FIGURE_FIELDS)
         figures = eng.engagement_by_quarter_hour(eng.quarter_hour_buckets(posts), now)
@@ -138,15 +159,10 @@ def start_engagement_per_batch(
     cluster = cluster or TopicCluster(brokers)
     envelopes = stream_topics(spark, cluster, topics, max_per_trigger=max_per_trigger)
     writer = (
-        envelopes.writeStream.foreachBatch(partial_figures_writer(output_folder, status_folder, now))
+        envelopes.writeStream.foreachBatch(partial_figures_writer(output_folder, now))
         .option("checkpointLocation", checkpoint)
     )
-    query = _trigger(writer, trigger_seconds, available_now).start()
-    if available_now and status_folder is not None:
-        query.awaitTermination()
-        if consumed_rows(query) == 0:
-            write_idle_marker(spark, status_folder)
-    return query
+    return _start_with_idle_marker(spark, writer, status_folder, trigger_seconds, available_now)
 
 
 def append_partials(figures: DataFrame, kpi_folder: str) -> None:

@@ -60,16 +60,16 @@ def fan_out(*writers: BatchFunction) -> BatchFunction:
 
 
 class IdleMarkerListener(StreamingQueryListener):
-    """Writes the idle marker whenever a running query reports that no message arrived.
+    """Writes the idle marker whenever a running query reports a trigger without new messages.
 
     For continuous runs, where ``foreachBatch`` is not called without input.
     Register with ``spark.streams.addListener``; events of other queries are ignored.
     """
 
-    def __init__(self, spark: SparkSession, status_folder: str, query_name: str):
+    def __init__(self, spark: SparkSession, status_folder: str, query_id: str):
         self.spark = spark
         self.status_folder = status_folder
-        self.query_name = query_name
+        self.query_id = str(query_id)
 
     def onQueryStarted(self, event) -> None:
         return None
@@ -78,7 +78,7 @@ class IdleMarkerListener(StreamingQueryListener):
         return None
 
     def onQueryIdle(self, event) -> None:
-        if getattr(event, "name", None) in (None, self.query_name):
+        if str(event.id) == self.query_id:
             write_idle_marker(self.spark, self.status_folder)
 
     def onQueryTerminated(self, event) -> None:
