@@ -27,7 +27,8 @@ from feedmetrics.operators.messages import distinct_messages
 DEFAULT_LANGS: tuple[str, ...] = ("en", "fr")
 BUCKET: tuple[str, ...] = ("event_day", "quarter_hour")
 # Fields the figures need; parsing only these keeps the JSON conversion cheap.
-FIGURE_FIELDS: tuple[str, ...] = ("event_date", "id", "lang", "retweetCount")
+# The language is parsed for the filter but not carried past it.
+FIGURE_FIELDS: tuple[str, ...] = ("event_date", "id", "retweetCount")
 
 
 def parse_post_payloads(
@@ -206,11 +207,13 @@ def order_report(figures: DataFrame) -> DataFrame:
     ).orderBy("position")
 
 
-def distinct_posters(posts: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+def distinct_posters(posts: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Approximate distinct non-NULL userids per bucket, posts without a time left out.
 
     HyperLogLog++ sketches merge map-side, so a poster who writes a third of all
-    posts adds nothing to any task's load.
+    posts adds nothing to any task's load. A relative standard error of 2% keeps
+    each sketch at 4,096 registers; halving the error quadruples the registers
+    and more than doubles the cost of the aggregation.
     """
     timed = posts.where(F.col("event_date").isNotNull())
     return timed.groupBy(

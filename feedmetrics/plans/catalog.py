@@ -77,7 +77,7 @@ def sort_rows(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
 
 def distinct_posters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct posters per day and quarter hour."""
-    posts = eng.parse_posts(_post_messages(spark, tables_dir), fields=("event_date", "userid", "lang"))
+    posts = eng.parse_posts(_post_messages(spark, tables_dir), fields=("event_date", "userid"))
     return eng.distinct_posters(posts)
 
 

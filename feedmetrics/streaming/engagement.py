@@ -53,7 +53,7 @@ def closed_bucket_figures(
     traffic in any language moves event time forward. Messages are deduplicated
     on their identity within the watermark, so a replayed copy never counts twice.
     """
-    parsed = eng.parse_post_payloads(envelopes, fields=eng.FIGURE_FIELDS, langs=None)
+    parsed = eng.parse_post_payloads(envelopes, fields=(*eng.FIGURE_FIELDS, "lang"), langs=None)
     timed = parsed.where(F.col("event_date").isNotNull()).withWatermark("event_date", watermark_delay)
     in_langs = above_watermark(F.col("lang").isin(list(langs)), "event_date")
     kept = timed.where(in_langs).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
