@@ -50,15 +50,20 @@ def parse_post_payloads(
     if langs is not None and "lang" not in parse_fields:
         parse_fields.append("lang")
     post = F.from_json(F.col("value").cast("string"), post_payload_schema(parse_fields))
-    parsed = envelopes.select(*keep, post.alias("post"))
-    if langs is not None:
-        parsed = parsed.where(F.col("post.lang").isin(list(langs)))
+    if langs is None:
+        parsed = envelopes.select(*keep, post.alias("post")).select(*keep, "post.*")
+    else:
+        # The payload is parsed inside a one-row generator so that the language
+        # filter stays above the parse. Over a plain projection the optimizer
+        # pushes the filter below it with its own copy of the JSON parse, and
+        # every kept payload, the bulk of the largest table, is tokenised twice.
+        parsed = envelopes.select(*keep, F.inline(F.array(post))).where(F.col("lang").isin(list(langs)))
     columns: list[Column] = []
     for name in wanted:
         if name == "event_date":
-            columns.append(parse_iso_utc(F.col("post.event_date")).alias("event_date"))
+            columns.append(parse_iso_utc(F.col("event_date")).alias("event_date"))
         else:
-            columns.append(F.col(f"post.{name}").alias(name))
+            columns.append(F.col(name))
     return parsed.select(*keep, *columns)
 
 

@@ -45,3 +45,8 @@ def test_topic_filter_reaches_the_scan(spark):
 def test_top_k_ranks_with_a_group_limit(spark):
     physical = plan_text(catalog.hashtag_top_k(spark, TABLES))
     assert "WindowGroupLimit" in physical
+
+
+def test_payloads_are_parsed_once(spark):
+    physical = plan_text(catalog.engagement_by_quarter_hour(spark, TABLES, "2024-03-15T00:00:00Z"))
+    assert physical.count("from_json(") == 1, physical
