@@ -151,11 +151,6 @@ def quarter_hour_label(ts: ColumnOrName) -> Column:
     return F.concat(hour, F.lit(":"), start, F.lit(" - "), hour, F.lit(":"), end)
 
 
-def day_text(now: ColumnOrName) -> Column:
-    """'yyyy-MM-dd' in UTC of the report time that stands in for a missing day."""
-    return utc_day(now)
-
-
 def timestamp_literal(now) -> Column:
     """A report time given as a datetime, ISO text or None (the query's start time)."""
     if now is None:

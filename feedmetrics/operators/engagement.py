@@ -184,6 +184,26 @@ def merge_engagement(partials: DataFrame) -> DataFrame:
     )
 
 
+def engagement_by_hour(figures: DataFrame) -> DataFrame:
+    """Roll quarter-hour figures up to hours: one row per (event_day, hour 'HH').
+
+    Counts add up over the hour's quarters and the rate is recomputed from the
+    sums. The bucket of posts without a time keeps a NULL hour.
+    """
+    hourly = figures.withColumn("hour", F.substring("quarter_hour", 1, 2))
+    sums = hourly.groupBy("event_day", "hour").agg(
+        F.sum("post_count").cast("long").alias("post_count"),
+        F.sum("reposted_count").cast("long").alias("reposted_count"),
+    )
+    return sums.select(
+        "event_day",
+        "hour",
+        "post_count",
+        "reposted_count",
+        repost_pct(F.col("reposted_count"), F.col("post_count")).alias("repost_pct"),
+    )
+
+
 def order_report(figures: DataFrame) -> DataFrame:
     """Number the figures by quarter-hour label (NULL first), then day: position 1..n.
 

@@ -75,16 +75,15 @@ def _micros(duration: str) -> int:
     return int(amount) * scale * 1_000_000
 
 
-def sliding_windows(frame: DataFrame, time_column: str, window: str = "5 minutes", slide: str = "15 seconds") -> DataFrame:
-    """Each row repeated once per sliding window [s, s + window) that holds its time.
+def sliding_window_rows(feed: DataFrame, window: str = "5 minutes", slide: str = "15 seconds") -> DataFrame:
+    """Each post once per sliding window [s, s + window) holding its created_at.
 
-    Windows start at every multiple of ``slide`` since 1970-01-01 UTC. Adds
-    window_start and window_end; nothing is counted.
+    Windows start at every multiple of ``slide`` since 1970-01-01 UTC; the result
+    has window_start, window_end, post_id and text. Nothing is counted, so the
+    output is window/slide times the input; count panes instead where counts are wanted.
     """
-    w = F.window(F.col(time_column), window, slide)
-    return frame.select(
-        w.start.alias("window_start"), w.end.alias("window_end"), *[c for c in frame.columns]
-    )
+    w = F.window("created_at", window, slide)
+    return feed.select(w.start.alias("window_start"), w.end.alias("window_end"), "post_id", "text")
 
 
 def hashtag_window_counts(

@@ -93,6 +93,19 @@ def country_totals(enriched: DataFrame) -> DataFrame:
     )
 
 
+def invoice_totals(enriched: DataFrame) -> DataFrame:
+    """Lines and summed net totals per invoice number, cancellations flagged.
+
+    A 'C' prefix marks a cancellation, whose quantities are negative; keeping the
+    flag lets reports separate sales from returns. NULL invoice numbers form one group.
+    """
+    return enriched.groupBy("InvoiceNo").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.sum("net_total").alias("net_sum"),
+        F.coalesce(F.col("InvoiceNo").startswith("C"), F.lit(False)).alias("is_cancellation"),
+    )
+
+
 def full_packs(lines: DataFrame, pack_size: int = 12) -> DataFrame:
     """Quantity as an integer and the whole packs it fills, truncated toward zero.
 

@@ -75,6 +75,11 @@ def sort_rows(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     return eng.order_report(engagement_by_quarter_hour(spark, tables_dir, now))
 
 
+def engagement_by_hour(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Posts, reposted posts and repost rate per day and hour."""
+    return eng.engagement_by_hour(engagement_by_quarter_hour(spark, tables_dir, now))
+
+
 def distinct_posters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct posters per day and quarter hour."""
     posts = eng.parse_posts(_post_messages(spark, tables_dir), fields=("event_date", "userid"))
@@ -195,6 +200,11 @@ def retail_country_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.country_totals(retail_enrich(spark, tables_dir))
 
 
+def retail_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and net totals per invoice, cancellations flagged."""
+    return retail.invoice_totals(retail_enrich(spark, tables_dir))
+
+
 def integer_divide(spark: SparkSession, tables_dir: str, pack_size: int = 12) -> DataFrame:
     """Whole packs per retail line, truncated toward zero; a zero pack size fails."""
     return retail.full_packs(_retail(spark, tables_dir), pack_size)

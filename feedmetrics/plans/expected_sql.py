@@ -136,6 +136,15 @@ figures AS (
 SELECT row_number() OVER (ORDER BY quarter_hour ASC NULLS FIRST, event_day ASC) AS position, *
 FROM figures"""
 
+ENGAGEMENT_BY_HOUR_SQL = f"""WITH {_FLAT_POSTS_CTE}, {_TOTALS_CTE},
+hourly AS (
+  SELECT coalesce(event_day, {{now_day}}) AS event_day, substr(quarter_hour, 1, 2) AS hour,
+         CAST(sum(post_count) AS BIGINT) AS post_count, CAST(sum(reposted_count) AS BIGINT) AS reposted_count
+  FROM totals GROUP BY 1, 2
+)
+SELECT event_day, hour, post_count, reposted_count, {_pct('reposted_count', 'post_count')} AS repost_pct
+FROM hourly"""
+
 DISTINCT_POSTERS_EXACT_SQL = f"""WITH {_FLAT_POSTS_CTE}
 SELECT event_day, quarter_hour, count(DISTINCT userid) AS poster_estimate
 FROM buckets WHERE event_date IS NOT NULL GROUP BY event_day, quarter_hour"""
@@ -259,6 +268,11 @@ RETAIL_COUNTRY_TOTALS_SQL = (
     "FROM priced GROUP BY \"Country\""
 )
 
+RETAIL_INVOICE_TOTALS_SQL = (
+    f"WITH {_ENRICHED_CTE}\nSELECT \"InvoiceNo\", count(*) AS line_count, sum(net_total) AS net_sum, "
+    "coalesce(starts_with(\"InvoiceNo\", 'C'), false) AS is_cancellation FROM priced GROUP BY \"InvoiceNo\""
+)
+
 INTEGER_DIVIDE_SQL = f"""SELECT q AS quantity, CAST(CASE WHEN q IS NOT NULL THEN trunc(q / 12) END AS DOUBLE) AS full_packs
 FROM (SELECT {_INT.format(c='Quantity')} AS q FROM retail_lines)"""
 

@@ -123,12 +123,6 @@ def hashtag_window_stream(
     )
 
 
-def sliding_window_rows(feed: DataFrame, window: str = "5 minutes", slide: str = "15 seconds") -> DataFrame:
-    """Each post once per sliding window holding its time: window bounds, post_id and text."""
-    w = F.window("created_at", window, slide)
-    return feed.select(w.start.alias("window_start"), w.end.alias("window_end"), "post_id", "text")
-
-
 def start_copy(
     stream: DataFrame, output_folder: str, checkpoint: str, available_now: bool = True, output_mode: str = "append"
 ) -> StreamingQuery:

@@ -124,3 +124,11 @@ def test_kafka_options(spark):
         "kafka.security.protocol": "SASL_PLAINTEXT",
         "kafka.sasl.kerberos.service.name": "kafka",
     }
+
+
+def test_union_by_position_keeps_first_names_and_duplicates(spark):
+    a = spark.createDataFrame([("1", "x"), ("1", "x")], "a string, b string")
+    b = spark.createDataFrame([("2", "y")], "c string, d string")
+    stacked = files.union_by_position([a, b])
+    assert stacked.columns == ["a", "b"]
+    assert sorted(tuple(r) for r in stacked.collect()) == [("1", "x"), ("1", "x"), ("2", "y")]

@@ -20,6 +20,7 @@ CASES = {
     "quarter_hour_buckets": sql.QUARTER_HOUR_BUCKETS_SQL,
     "engagement_by_quarter_hour": sql.ENGAGEMENT_BY_QUARTER_HOUR_SQL,
     "engagement_per_post": sql.ENGAGEMENT_PER_POST_SQL,
+    "engagement_by_hour": sql.ENGAGEMENT_BY_HOUR_SQL,
     "window_count": sql.WINDOW_COUNT_SQL,
     "window_sum": sql.WINDOW_SUM_SQL,
     "sort_rows": sql.SORT_ROWS_SQL,
@@ -43,6 +44,7 @@ CASES = {
     "retail_enrich": sql.RETAIL_ENRICH_SQL,
     "retail_undiscounted": sql.RETAIL_UNDISCOUNTED_SQL,
     "retail_country_totals": sql.RETAIL_COUNTRY_TOTALS_SQL,
+    "retail_invoice_totals": sql.RETAIL_INVOICE_TOTALS_SQL,
     "integer_divide": sql.INTEGER_DIVIDE_SQL,
     "join_inner": sql.JOIN_INNER_SQL,
     "join_three_way": sql.JOIN_THREE_WAY_SQL,
