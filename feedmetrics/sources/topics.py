@@ -133,14 +133,15 @@ def stream_topics(
 ) -> DataFrame:
     """Streaming envelopes of the named topics, each message once.
 
-    Kafka delivers each offset once under a checkpoint. Folder topics may hold
-    replayed copies of a message, so they are deduplicated on (topic, partition,
-    offset) within ``replay_horizon`` of arrival time: state is kept only that
-    long, and a copy arriving later than that is dropped as late, which is right
-    for a copy. ``starting='latest'`` delivers only messages that arrive after
-    the query starts. ``max_per_trigger`` caps offsets (Kafka) or files (folder)
-    per micro-batch. Pass ``deduplicate=False`` when a later stateful step
-    deduplicates under its own event-time watermark.
+    Kafka delivers each offset once under a checkpoint, so its stream keeps no
+    deduplication state. Folder topics may hold replayed copies of a message, so
+    they are deduplicated on (topic, partition, offset) within ``replay_horizon``
+    of arrival time: state is kept only that long, and a copy arriving later than
+    that is dropped as late, which is right for a copy. ``starting='latest'``
+    delivers only messages that arrive after the query starts. ``max_per_trigger``
+    caps offsets (Kafka) or files (folder) per micro-batch. Pass
+    ``deduplicate=False`` when a later stateful step deduplicates under its own
+    event-time watermark.
     """
     names = list(topics)
     if starting not in ("earliest", "latest"):

@@ -46,17 +46,21 @@ def closed_bucket_figures(
     watermark_delay: str = "3 days",
     bucket: str = "15 minutes",
     langs: Iterable[str] = eng.DEFAULT_LANGS,
+    deduplicate: bool = True,
 ) -> DataFrame:
     """Streaming figures per event-time bucket, emitted once the watermark closes the bucket.
 
     The watermark is set on every timed message before the language filter, so
-    traffic in any language moves event time forward. Messages are deduplicated
-    on their identity within the watermark, so a replayed copy never counts twice.
+    traffic in any language moves event time forward. With ``deduplicate``,
+    messages are deduplicated on their identity within the watermark, so a
+    replayed copy never counts twice; a source that cannot replay (Kafka under a
+    checkpoint) skips that state.
     """
     parsed = eng.parse_post_payloads(envelopes, fields=(*eng.FIGURE_FIELDS, "lang"), langs=None)
     timed = parsed.where(F.col("event_date").isNotNull()).withWatermark("event_date", watermark_delay)
-    in_langs = above_watermark(F.col("lang").isin(list(langs)), "event_date")
-    kept = timed.where(in_langs).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+    kept = timed.where(above_watermark(F.col("lang").isin(list(langs)), "event_date"))
+    if deduplicate:
+        kept = kept.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
     totals = kept.groupBy(F.window("event_date", bucket).alias("bucket")).agg(
         F.count("id").alias("post_count"),
         F.sum(eng.repost_flag(F.col("retweetCount"))).cast("long").alias("reposted_count"),
@@ -116,7 +120,7 @@ def start_engagement_stream(
     """
     cluster = cluster or TopicCluster(brokers)
     envelopes = stream_topics(spark, cluster, topics, max_per_trigger=max_per_trigger, deduplicate=False)
-    figures = closed_bucket_figures(envelopes, watermark_delay)
+    figures = closed_bucket_figures(envelopes, watermark_delay, deduplicate=cluster.is_folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         overwrite_csv(batch, batch_folder(output_folder, batch_id), single_file=False)
