@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from feedmetrics.cli import run
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA
 from feedmetrics.plans import jobs
 from feedmetrics.plans.publishing import publish_table_rows, rows_as_json
@@ -12,6 +13,7 @@ from feedmetrics.sinks.files import append_csv, overwrite_csv, write_text
 from feedmetrics.sources import files
 from feedmetrics.sources.jdbc import read_jdbc_columns
 from feedmetrics.sources.topics import TopicCluster, publish, read_topics
+from tests.conftest import tables_dir
 
 
 def write_file(path: str, content: str) -> str:
@@ -132,3 +134,11 @@ def test_union_by_position_keeps_first_names_and_duplicates(spark):
     stacked = files.union_by_position([a, b])
     assert stacked.columns == ["a", "b"]
     assert sorted(tuple(r) for r in stacked.collect()) == [("1", "x"), ("1", "x"), ("2", "y")]
+
+
+def test_command_line_report_and_word_count(spark, workdir):
+    run(["report", "row_count", "--tables", tables_dir("sf0.001"), "--output", f"{workdir}/rows"], spark=spark)
+    assert spark.read.parquet(f"{workdir}/rows").first().line_count == 250
+    write_file(f"{workdir}/in/a.txt", "b a a\n")
+    run(["word-count", "--input", f"{workdir}/in/*.txt", "--output", f"{workdir}/words"], spark=spark)
+    assert {r.word: r.occurrences for r in jobs.read_word_counts(spark, f"{workdir}/words").collect()} == {"a": 2, "b": 1}
