@@ -17,6 +17,7 @@ from the checks.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 from collections.abc import Iterable, Mapping
@@ -126,7 +127,7 @@ def stream_topics(
     spark: SparkSession,
     cluster: TopicCluster,
     topics: Iterable[str],
-    starting: str = "earliest",
+    starting: str | dt.datetime = "earliest",
     max_per_trigger: int | None = None,
     replay_horizon: str = "1 hour",
     deduplicate: bool = True,
@@ -138,14 +139,18 @@ def stream_topics(
     they are deduplicated on (topic, partition, offset) within ``replay_horizon``
     of arrival time: state is kept only that long, and a copy arriving later than
     that is dropped as late, which is right for a copy. ``starting='latest'``
-    delivers only messages that arrive after the query starts. ``max_per_trigger``
+    delivers only messages that arrive after the query starts; Kafka keeps that
+    position in the checkpoint, while a folder topic needs the first run's start
+    time passed as ``starting`` (an aware datetime) when the query is restarted. ``max_per_trigger``
     caps offsets (Kafka) or files (folder) per micro-batch. Pass
     ``deduplicate=False`` when a later stateful step deduplicates under its own
     event-time watermark.
     """
     names = list(topics)
-    if starting not in ("earliest", "latest"):
-        raise ValueError("starting must be 'earliest' or 'latest'")
+    if starting not in ("earliest", "latest") and not isinstance(starting, dt.datetime):
+        raise ValueError("starting must be 'earliest', 'latest' or a start time")
+    if isinstance(starting, dt.datetime) and not cluster.is_folder:
+        raise ValueError("for Kafka, give a start time through options as startingTimestamp")
     if not cluster.is_folder:
         reader = (
             spark.readStream.format("kafka")
@@ -163,8 +168,12 @@ def stream_topics(
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     glob = f"{cluster.root}/{{{','.join(names)}}}" if len(names) > 1 else cluster.topic_path(names[0])
     envelopes = reader.parquet(glob)
-    if starting == "latest":
-        envelopes = envelopes.where(F.col("timestamp") > F.current_timestamp())
+    if starting != "earliest":
+        # A folder topic keeps no read position before the first batch, so
+        # 'latest' means messages that arrive after the stream is defined. The
+        # start is a literal: current_timestamp() would move with every batch.
+        start = dt.datetime.now(dt.timezone.utc) if starting == "latest" else starting
+        envelopes = envelopes.where(F.col("timestamp") > F.lit(start))
     if not deduplicate:
         return envelopes
     return envelopes.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(list(MESSAGE_ID))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -12,7 +13,7 @@ from feedmetrics.plans.publishing import publish_table_rows, rows_as_json
 from feedmetrics.sinks.files import append_csv, overwrite_csv, write_text
 from feedmetrics.sources import files
 from feedmetrics.sources.jdbc import read_jdbc_columns
-from feedmetrics.sources.topics import TopicCluster, publish, read_topics
+from feedmetrics.sources.topics import TopicCluster, publish, read_topics, stream_topics
 from tests.conftest import tables_dir
 
 
@@ -142,3 +143,23 @@ def test_command_line_report_and_word_count(spark, workdir):
     write_file(f"{workdir}/in/a.txt", "b a a\n")
     run(["word-count", "--input", f"{workdir}/in/*.txt", "--output", f"{workdir}/words"], spark=spark)
     assert {r.word: r.occurrences for r in jobs.read_word_counts(spark, f"{workdir}/words").collect()} == {"a": 2, "b": 1}
+
+
+def test_latest_start_skips_messages_already_on_the_topic(spark, workdir):
+    cluster = TopicCluster(f"{workdir}/cluster")
+    publish(spark.createDataFrame([("old",)], "value string"), cluster, "t", batch_id=0)
+    start = dt.datetime.now(dt.timezone.utc)
+    stream = stream_topics(spark, cluster, ["t"], starting=start)
+    query = (
+        stream.writeStream.format("parquet").option("path", f"{workdir}/out")
+        .option("checkpointLocation", f"{workdir}/ck").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    publish(spark.createDataFrame([("new",)], "value string"), cluster, "t", batch_id=1)
+    stream = stream_topics(spark, cluster, ["t"], starting=start)
+    query = (
+        stream.writeStream.format("parquet").option("path", f"{workdir}/out")
+        .option("checkpointLocation", f"{workdir}/ck").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert [r.value for r in spark.read.parquet(f"{workdir}/out").collect()] == ["new"]
