@@ -60,26 +60,34 @@ def fan_out(*writers: BatchFunction) -> BatchFunction:
 
 
 class IdleMarkerListener(StreamingQueryListener):
-    """Writes the idle marker whenever a running query reports a trigger without new messages.
+    """Writes the idle marker when a running query's triggers stop finding new messages.
 
-    For continuous runs, where ``foreachBatch`` is not called without input.
-    Register with ``spark.streams.addListener``; events of other queries are ignored.
+    For continuous runs, where ``foreachBatch`` is not called without input. The
+    marker is written once per idle spell: again only after input has arrived in
+    between. Events of other queries, and events after the query ends, are ignored.
+    Register with ``spark.streams.addListener``.
     """
 
     def __init__(self, spark: SparkSession, status_folder: str, query_id: str):
         self.spark = spark
         self.status_folder = status_folder
         self.query_id = str(query_id)
+        self.marked = False
+        self.ended = False
 
     def onQueryStarted(self, event) -> None:
         return None
 
     def onQueryProgress(self, event) -> None:
-        return None
+        progress = event.progress
+        if str(progress.id) == self.query_id and progress.numInputRows > 0:
+            self.marked = False
 
     def onQueryIdle(self, event) -> None:
-        if str(event.id) == self.query_id:
+        if str(event.id) == self.query_id and not self.marked and not self.ended:
             write_idle_marker(self.spark, self.status_folder)
+            self.marked = True
 
     def onQueryTerminated(self, event) -> None:
-        return None
+        if str(event.id) == self.query_id:
+            self.ended = True

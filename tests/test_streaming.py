@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import time
 
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
 from feedmetrics.operators.posts import hashtag_window_counts
@@ -149,3 +150,17 @@ def test_hashtag_windows_stream_equals_batch(spark, workdir):
     streamed = sorted(tuple(r) for r in spark.read.parquet(f"{workdir}/out").collect())
     batch = sorted(tuple(r) for r in hashtag_window_counts(spark.createDataFrame(rows, FEED_SCHEMA)).collect())
     assert streamed == batch and len(batch) > 0
+
+
+def test_continuous_run_marks_idle_once(spark, workdir):
+    """Spark reports idle triggers at most every 10 seconds, so the run lasts a little longer."""
+    query = stream_eng.start_engagement_per_batch(
+        spark, f"{workdir}/cluster", f"{workdir}/kpi", f"{workdir}/ck", f"{workdir}/status", trigger_seconds=1
+    )
+    try:
+        deadline = time.time() + 60
+        while not os.path.exists(f"{workdir}/status/_SUCCESS") and time.time() < deadline:
+            time.sleep(1)
+    finally:
+        query.stop()
+    assert [r.message for r in read_status(spark, f"{workdir}/status").collect()] == ["no event arrived"]
