@@ -20,9 +20,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from feedmetrics.operators.messages import topic_listing
 from feedmetrics.plans import catalog, jobs, publishing
 from feedmetrics.sinks.files import write_table
-from feedmetrics.sources.topics import TopicCluster
+from feedmetrics.sources.topics import TopicCluster, read_topics
 from feedmetrics.streaming import engagement as stream_eng
 from feedmetrics.streaming import feed as stream_feed
 from feedmetrics.streaming import postal as stream_postal
@@ -94,6 +95,11 @@ def _parser() -> argparse.ArgumentParser:
     orders.add_argument("--products", required=True)
     orders.add_argument("--output", required=True)
 
+    inspect_topic = sub.add_parser("topic-inspect", help="list the messages of a topic and report how many there are")
+    inspect_topic.add_argument("--brokers", required=True)
+    inspect_topic.add_argument("--topic", default="feed-posts")
+    inspect_topic.add_argument("--rows", type=int, default=20)
+
     words = sub.add_parser("word-count", help="count the words of text files and save them as text")
     words.add_argument("--input", required=True)
     words.add_argument("--output", required=True)
@@ -141,5 +147,9 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
         jobs.run_retail_batch_job(spark, args.input, args.output, args.now)
     elif args.command == "orders-job":
         jobs.run_order_lines_job(spark, args.order_lines, args.orders, args.products, args.output)
+    elif args.command == "topic-inspect":
+        listing = topic_listing(read_topics(spark, _cluster(args), [args.topic]), args.topic)
+        listing.show(args.rows, truncate=False)
+        print(f"{args.topic}: {listing.count()} messages")
     elif args.command == "word-count":
         jobs.run_word_count_job(spark, args.input, args.output)

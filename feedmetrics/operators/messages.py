@@ -39,6 +39,16 @@ def merge_message_tables(*tables: DataFrame) -> DataFrame:
     return distinct_messages(merged)
 
 
+def unseen_messages(incoming: DataFrame, existing: DataFrame) -> DataFrame:
+    """Distinct incoming messages whose identity the existing table does not hold yet.
+
+    Messages are immutable, so an upsert is an insert of unseen identities. The
+    anti-join shuffles only the identity columns of the existing table.
+    """
+    known = existing.select(*MESSAGE_ID)
+    return distinct_messages(incoming).join(known, list(MESSAGE_ID), "left_anti")
+
+
 def messages_of_topics(envelopes: DataFrame, topics: Iterable[str]) -> DataFrame:
     """Messages of the named topics; the filter reaches the Parquet scan."""
     names = list(topics)

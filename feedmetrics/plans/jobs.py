@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmetrics.operators import orders, retail, text
+from feedmetrics.functions.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from feedmetrics.operators import engagement, orders, retail, text
+from feedmetrics.operators.messages import unseen_messages
+from feedmetrics.sources.topics import path_exists
 from feedmetrics.sinks.files import write_table, write_text
 from feedmetrics.sources.files import read_csv_text, read_text_lines, read_tsv_text
 
@@ -94,3 +97,46 @@ def read_word_counts(spark: SparkSession, output_folder: str) -> DataFrame:
         F.regexp_extract("value", pair, 1).alias("word"),
         F.regexp_extract("value", pair, 2).cast("long").alias("occurrences"),
     )
+
+
+def upsert_messages(spark: SparkSession, incoming: DataFrame, table_folder: str) -> None:
+    """Add to a Parquet message table the messages whose (topic, partition, offset) it lacks.
+
+    Running again over the same or an overlapping input adds nothing. New rows
+    are appended as new files, so earlier files are never rewritten.
+    """
+    envelopes = incoming.select(*ENVELOPE_COLUMNS)
+    if path_exists(spark, table_folder):
+        existing = spark.read.schema(ENVELOPE_SCHEMA).parquet(table_folder)
+        fresh = unseen_messages(envelopes, existing)
+    else:
+        fresh = envelopes.distinct()
+    fresh.write.mode("append").parquet(table_folder)
+
+
+def read_message_table(spark: SparkSession, table_folder: str) -> DataFrame:
+    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_folder)
+
+
+def upsert_engagement(spark: SparkSession, partials: DataFrame, kpi_folder: str, batch_column: str = "batch_id") -> None:
+    """Store partial figures by batch and rewrite the merged KPI table from all of them.
+
+    ``partials`` holds event_day, quarter_hour, post_count and reposted_count plus
+    a batch identifier. A batch's partials replace any earlier write of the same
+    batch (dynamic partition overwrite), so merging the same partial rows again
+    changes nothing. The merged table, one row per bucket, is small (buckets, not
+    posts) and is rewritten whole in ``<kpi_folder>/merged``.
+    """
+    rows = partials.select(batch_column, *engagement.BUCKET, "post_count", "reposted_count")
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(batch_column)
+        .parquet(f"{kpi_folder}/partials")
+    )
+    stored = spark.read.parquet(f"{kpi_folder}/partials")
+    write_table(engagement.merge_engagement(stored), f"{kpi_folder}/merged")
+
+
+def read_engagement_table(spark: SparkSession, kpi_folder: str) -> DataFrame:
+    return spark.read.parquet(f"{kpi_folder}/merged")

@@ -7,7 +7,7 @@ import os
 import uuid
 
 from feedmetrics.cli import run
-from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA
+from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_SCHEMA
 from feedmetrics.plans import jobs
 from feedmetrics.plans.publishing import publish_table_rows, rows_as_json
 from feedmetrics.sinks.files import append_csv, overwrite_csv, write_text
@@ -163,3 +163,34 @@ def test_latest_start_skips_messages_already_on_the_topic(spark, workdir):
     )
     query.awaitTermination()
     assert [r.value for r in spark.read.parquet(f"{workdir}/out").collect()] == ["new"]
+
+
+def test_message_upsert_adds_only_unseen_identities(spark, workdir):
+    stamp = dt.datetime(2024, 3, 1)
+    first = spark.createDataFrame(
+        [("t", 0, 1, None, "a", stamp), ("t", 0, 1, None, "a", stamp), ("t", 0, 2, "k", "b", stamp)], ENVELOPE_SCHEMA
+    )
+    overlapping = spark.createDataFrame([("t", 0, 2, "k", "b", stamp), ("t", 1, 2, None, "b", stamp)], ENVELOPE_SCHEMA)
+    jobs.upsert_messages(spark, first, f"{workdir}/messages")
+    jobs.upsert_messages(spark, first, f"{workdir}/messages")
+    jobs.upsert_messages(spark, overlapping, f"{workdir}/messages")
+    table = jobs.read_message_table(spark, f"{workdir}/messages")
+    assert sorted((r.partition, r.offset) for r in table.collect()) == [(0, 1), (0, 2), (1, 2)]
+
+
+def test_engagement_upsert_is_idempotent_per_batch(spark, workdir):
+    partials = spark.createDataFrame(
+        [(0, "2024-03-01", "09:00 - 09:15", 2, 1), (1, "2024-03-01", "09:00 - 09:15", 1, 0), (1, "2024-03-20", None, 0, 1)],
+        "batch_id int, event_day string, quarter_hour string, post_count bigint, reposted_count bigint",
+    )
+    for _ in range(2):
+        jobs.upsert_engagement(spark, partials, f"{workdir}/kpi")
+    merged = sorted(tuple(r) for r in jobs.read_engagement_table(spark, f"{workdir}/kpi").collect())
+    assert merged == sorted([("2024-03-01", "09:00 - 09:15", 3, 1, 33.33), ("2024-03-20", None, 0, 1, None)], key=str)
+
+
+def test_command_line_topic_inspect_reports_the_count(spark, workdir, capsys):
+    cluster = TopicCluster(f"{workdir}/cluster")
+    publish(spark.createDataFrame([("a",), ("b",)], "value string"), cluster, "feed-posts", batch_id=0)
+    run(["topic-inspect", "--brokers", cluster.brokers, "--rows", "0"], spark=spark)
+    assert "feed-posts: 2 messages" in capsys.readouterr().out
