@@ -184,6 +184,29 @@ def merge_engagement(partials: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lateness(envelopes: DataFrame, late_after_seconds: int = 900) -> DataFrame:
+    """Per UTC event day: kept posts, posts arriving late, and the largest delay.
+
+    A post is late when its message arrived more than ``late_after_seconds``
+    (one quarter hour by default) after its event time. The largest delay bounds
+    the watermark an event-time stream needs to lose no post; it is given in
+    whole seconds, rounded down. Posts without a time are left out; each message
+    counts once.
+    """
+    keyed = parse_post_payloads(
+        envelopes.select(*MESSAGE_ID, "value", "timestamp"), fields=("event_date",), keep=(*MESSAGE_ID, "timestamp")
+    )
+    timed = distinct_messages(keyed).where(F.col("event_date").isNotNull())
+    delay_us = F.unix_micros("timestamp") - F.unix_micros("event_date")
+    counts = timed.groupBy(utc_day("event_date").alias("event_day")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(delay_us > late_after_seconds * 1_000_000, 1)).alias("late_posts"),
+        F.max(delay_us).alias("max_delay_us"),
+    )
+    whole_seconds = F.floor(F.col("max_delay_us") / 1_000_000).cast("long")
+    return counts.select("event_day", "posts", "late_posts", whole_seconds.alias("max_delay_seconds"))
+
+
 def engagement_by_hour(figures: DataFrame) -> DataFrame:
     """Roll quarter-hour figures up to hours: one row per (event_day, hour 'HH').
 

@@ -80,6 +80,11 @@ def engagement_by_hour(spark: SparkSession, tables_dir: str, now=None) -> DataFr
     return eng.engagement_by_hour(engagement_by_quarter_hour(spark, tables_dir, now))
 
 
+def engagement_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, kept posts, late arrivals and the largest arrival delay in seconds."""
+    return eng.arrival_lateness(_post_messages(spark, tables_dir))
+
+
 def distinct_posters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct posters per day and quarter hour."""
     posts = eng.parse_posts(_post_messages(spark, tables_dir), fields=("event_date", "userid"))

@@ -61,13 +61,14 @@ _POST_NAMES = ", ".join(f'"{n}"' for n, _ in _POST_FIELDS)
 # Every distinct post message with its payload parsed into the 15 post fields.
 _FLAT_POSTS_CTE = f"""
 distinct_msgs AS (
-  SELECT DISTINCT topic, "partition", "offset", value FROM post_messages
+  SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM post_messages
 ),
 checked AS (
   SELECT *, {_OBJECT} AS obj FROM distinct_msgs
 ),
 flat_posts AS (
   SELECT
+    "timestamp" AS arrived,
     {_PARSED_FIELDS}
   FROM checked
 ),
@@ -145,6 +146,16 @@ hourly AS (
 SELECT event_day, hour, post_count, reposted_count, {_pct('reposted_count', 'post_count')} AS repost_pct
 FROM hourly"""
 
+ENGAGEMENT_LATENESS_SQL = f"""WITH {_FLAT_POSTS_CTE},
+delays AS (
+  SELECT event_date, epoch_us(arrived) - epoch_us(event_date) AS delay_us
+  FROM posts WHERE event_date IS NOT NULL
+)
+SELECT strftime(event_date, '%Y-%m-%d') AS event_day, count(*) AS posts,
+       count(*) FILTER (WHERE delay_us > 900000000) AS late_posts,
+       CAST(floor(max(delay_us) / 1000000) AS BIGINT) AS max_delay_seconds
+FROM delays GROUP BY 1"""
+
 DISTINCT_POSTERS_EXACT_SQL = f"""WITH {_FLAT_POSTS_CTE}
 SELECT event_day, quarter_hour, count(DISTINCT userid) AS poster_estimate
 FROM buckets WHERE event_date IS NOT NULL GROUP BY event_day, quarter_hour"""

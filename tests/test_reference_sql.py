@@ -21,6 +21,7 @@ CASES = {
     "engagement_by_quarter_hour": sql.ENGAGEMENT_BY_QUARTER_HOUR_SQL,
     "engagement_per_post": sql.ENGAGEMENT_PER_POST_SQL,
     "engagement_by_hour": sql.ENGAGEMENT_BY_HOUR_SQL,
+    "engagement_lateness": sql.ENGAGEMENT_LATENESS_SQL,
     "window_count": sql.WINDOW_COUNT_SQL,
     "window_sum": sql.WINDOW_SUM_SQL,
     "sort_rows": sql.SORT_ROWS_SQL,
