@@ -109,16 +109,21 @@ def hashtag_window_stream(
 ) -> DataFrame:
     """Streaming hashtag counts per sliding window, for append output once windows close.
 
-    The watermark is set on every post before the language filter, so posts in
-    any language move event time forward.
+    Occurrences are first counted per slide-long pane; a closed pane's count then
+    goes to each window that covers it (windows align with panes, so a pane lies
+    wholly inside or outside a window). Copying pane counts instead of raw
+    occurrences into their window/slide windows keeps the second shuffle and its
+    state small for frequent tags. The watermark is set on every post before the
+    language filter, so posts in any language move event time forward.
     """
     timed = feed.where(F.col("created_at").isNotNull()).withWatermark("created_at", watermark_delay)
     in_lang = above_watermark(F.col("lang") == lang, "created_at")
     tags = timed.where(in_lang).select("created_at", F.explode(hashtag_tokens("text")).alias("hashtag"))
-    counts = tags.groupBy(F.window("created_at", window, slide).alias("w"), "hashtag").agg(
-        F.count(F.lit(1)).alias("tag_count")
+    panes = tags.groupBy(F.window("created_at", slide).alias("pane"), "hashtag").agg(F.count(F.lit(1)).alias("n"))
+    windows = panes.groupBy(F.window(F.window_time("pane"), window, slide).alias("w"), "hashtag").agg(
+        F.sum("n").cast("long").alias("tag_count")
     )
-    return counts.select(
+    return windows.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "hashtag", "tag_count"
     )
 
