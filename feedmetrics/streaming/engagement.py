@@ -35,6 +35,7 @@ from feedmetrics.streaming.sinks import (
     IdleMarkerListener,
     batch_folder,
     consumed_rows,
+    read_once,
     write_idle_marker,
 )
 
@@ -143,7 +144,7 @@ def partial_figures_writer(output_folder: str, now=None) -> BatchFunction:
         figures = eng.engagement_by_quarter_hour(eng.quarter_hour_buckets(posts), now)
         overwrite_csv(figures, batch_folder(output_folder, batch_id), single_file=True)
 
-    return write
+    return read_once(write)
 
 
 def start_engagement_per_batch(

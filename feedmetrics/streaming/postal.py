@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmetrics.functions.schemas import MESSAGE_ID
 from feedmetrics.operators.postal import parse_postal_payloads
 from feedmetrics.sources.topics import TopicCluster, stream_topics
-from feedmetrics.streaming.sinks import BatchFunction, batch_folder
+from feedmetrics.streaming.sinks import BatchFunction, batch_folder, read_once
 
 POSTAL_TOPIC = "postal-events"
 
@@ -30,7 +30,7 @@ def postal_batch_writer(output_folder: str, columns=(*MESSAGE_ID, "Zipcode"), sh
             rows.show(show_rows, truncate=False)
         rows.write.mode("overwrite").parquet(batch_folder(output_folder, batch_id))
 
-    return write
+    return read_once(write)
 
 
 def raw_batch_writer(output_folder: str, columns=(*MESSAGE_ID, "value")) -> BatchFunction:
@@ -41,7 +41,7 @@ def raw_batch_writer(output_folder: str, columns=(*MESSAGE_ID, "value")) -> Batc
             return
         batch.select(*columns).write.mode("overwrite").parquet(batch_folder(output_folder, batch_id))
 
-    return write
+    return read_once(write)
 
 
 def start_postal_consumer(

@@ -41,24 +41,33 @@ def consumed_rows(query: StreamingQuery) -> int:
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
-def fan_out(*writers: BatchFunction) -> BatchFunction:
-    """One batch function that reads the batch once and hands it to several sinks.
+def read_once(write: BatchFunction) -> BatchFunction:
+    """Persist the batch while ``write`` runs, so its several actions read the source once.
 
-    The batch is persisted for the duration of the writes, so the source is
-    read once however many sinks there are, and released afterwards.
+    Without it, every action on a micro-batch (an emptiness test, a preview, each
+    sink) re-runs the batch's plan, stateful steps included.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for write in writers:
-                write(batch, batch_id)
+            write(batch, batch_id)
         finally:
             batch.unpersist()
 
     return run
 
 
+def fan_out(*writers: BatchFunction) -> BatchFunction:
+    """One batch function that reads the batch once and hands it to several sinks."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        for write in writers:
+            write(batch, batch_id)
+
+    return read_once(run)
+
+
 class IdleMarkerListener(StreamingQueryListener):
     """Writes the idle marker when a running query's triggers stop finding new messages.
 
