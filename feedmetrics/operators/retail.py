@@ -26,16 +26,6 @@ FLAT_THRESHOLD = 15.0
 TIER_LOW, TIER_HIGH = 15.0, 20.0  # 0 below LOW, 3 from LOW to HIGH inclusive, 4 above
 CONSTANT_VALUE = 50
 UNDISCOUNTED_COUNTRIES: tuple[str, ...] = ("United Kingdom", "France", "USA")
-RETAIL_COLUMNS: tuple[str, ...] = (
-    "_c0",
-    "InvoiceNo",
-    "StockCode",
-    "Description",
-    "Quantity",
-    "InvoiceDate",
-    "UnitPrice",
-    "Country",
-)
 
 
 def retail_identifiers(lines: DataFrame) -> DataFrame:
@@ -54,6 +44,7 @@ def retail_enrich(lines: DataFrame, now=None, keep: Sequence[str] = ()) -> DataF
     become NULL). line_total rounds Quantity x UnitPrice half up to 2 places;
     flat_discount is 3 above 15 (0 for NULL); net_total subtracts only the flat
     discount; tier_discount is 0 below 15, 3 for 15..20, 4 above 20, NULL for NULL.
+    ``keep`` names further input columns carried unchanged, after the others.
     """
     line_total = round_half_up(lenient_double("Quantity") * lenient_double("UnitPrice"), 2)
     enriched = lines.select(
