@@ -102,3 +102,13 @@ def test_preview_returns_rows_of_the_table(spark):
     preview = catalog.limit_rows(spark, TABLES, n=10)
     assert preview.count() == 10
     assert preview.exceptAll(feed).count() == 0
+
+
+def test_session_view_is_private_and_global_view_is_shared(spark):
+    catalog.temp_view_sql(spark, TABLES, view="posts_private", now=NOW).collect()
+    other = spark.newSession()
+    assert spark.catalog.tableExists("posts_private")
+    assert not other.catalog.tableExists("posts_private")
+    shared = catalog.global_view_sql(spark, TABLES, view="postal_shared")
+    assert shared.sparkSession is not spark
+    assert other.table("global_temp.postal_shared").count() == shared.count()
