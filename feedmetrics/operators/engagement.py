@@ -92,9 +92,13 @@ def repost_flag(retweet_count: Column) -> Column:
     return F.when(retweet_count > 0, F.lit(1)).otherwise(F.lit(0))
 
 
-def quarter_hour_buckets(posts: DataFrame) -> DataFrame:
-    """Per post: id, UTC day, quarter-hour label and repost flag (NULL time -> NULL labels)."""
+def quarter_hour_buckets(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Per post: id, UTC day, quarter-hour label and repost flag (NULL time -> NULL labels).
+
+    ``keep`` names further post columns carried along, e.g. a batch number.
+    """
     return posts.select(
+        *keep,
         F.col("id"),
         utc_day("event_date").alias("event_day"),
         quarter_hour_label("event_date").alias("quarter_hour"),
@@ -111,22 +115,24 @@ def _fill_day(now) -> Column:
     return F.coalesce(F.col("event_day"), utc_day(timestamp_literal(now)))
 
 
-def bucket_totals(buckets: DataFrame) -> DataFrame:
-    """post_count (non-NULL ids) and reposted_count per (event_day, quarter_hour)."""
-    return buckets.groupBy(*BUCKET).agg(
+def bucket_totals(buckets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """post_count (non-NULL ids) and reposted_count per (event_day, quarter_hour), within ``by`` groups."""
+    return buckets.groupBy(*by, *BUCKET).agg(
         F.count("id").alias("post_count"),
         F.sum("reposted").cast("long").alias("reposted_count"),
     )
 
 
-def engagement_by_quarter_hour(buckets: DataFrame, now=None) -> DataFrame:
+def engagement_by_quarter_hour(buckets: DataFrame, now=None, by: Sequence[str] = ()) -> DataFrame:
     """One row per bucket with posts, reposted posts and repost rate.
 
     Posts without a time form one bucket whose day becomes ``now`` (UTC); its
-    label stays NULL. ``now`` defaults to the query's start time.
+    label stays NULL. ``now`` defaults to the query's start time. ``by`` adds
+    grouping columns kept in front, for figures per batch or per topic.
     """
-    totals = bucket_totals(buckets)
+    totals = bucket_totals(buckets, by)
     return totals.select(
+        *by,
         _fill_day(now).alias("event_day"),
         "quarter_hour",
         "post_count",
