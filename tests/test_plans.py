@@ -50,3 +50,16 @@ def test_top_k_ranks_with_a_group_limit(spark):
 def test_payloads_are_parsed_once(spark):
     physical = plan_text(catalog.engagement_by_quarter_hour(spark, TABLES, "2024-03-15T00:00:00Z"))
     assert physical.count("from_json(") == 1, physical
+
+
+# Jobs whose single-partition step handles a bounded row count: the global count
+# combines one partial count per task, the report order ranks at most 97 labels.
+BOUNDED_SINGLE_PARTITION = {"row_count", "sort_rows"}
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_no_pairwise_joins_sort_aggregates_or_unbounded_single_tasks(spark, name):
+    plan = plan_text(getattr(catalog, name)(spark, TABLES))
+    assert not any(node in plan for node in ("BroadcastNestedLoopJoin", "CartesianProduct", "SortAggregate")), plan
+    if name not in BOUNDED_SINGLE_PARTITION:
+        assert "SinglePartition" not in plan, plan
