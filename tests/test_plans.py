@@ -63,3 +63,22 @@ def test_no_pairwise_joins_sort_aggregates_or_unbounded_single_tasks(spark, name
     assert not any(node in plan for node in ("BroadcastNestedLoopJoin", "CartesianProduct", "SortAggregate")), plan
     if name not in BOUNDED_SINGLE_PARTITION:
         assert "SinglePartition" not in plan, plan
+
+
+@pytest.mark.parametrize(
+    "name,read_schema",
+    [
+        ("hashtags", "struct<text:string>"),
+        ("hashtags_by_language", "struct<lang:string,text:string>"),
+        ("word_count", "struct<value:string>"),
+        ("retail_identifiers", "struct<_c0:string,InvoiceNo:string,StockCode:string>"),
+        ("postal_events", "struct<topic:string,partition:int,offset:bigint,value:string>"),
+        ("lenient_cast", "struct<orderid:string,productid:string,quantity:string>"),
+    ],
+)
+def test_scans_read_only_needed_columns(spark, name, read_schema):
+    assert f"ReadSchema: {read_schema}" in plan_text(getattr(catalog, name)(spark, TABLES))
+
+
+def test_language_filter_reaches_the_feed_scan(spark):
+    assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,fr)]" in plan_text(catalog.hashtags_by_language(spark, TABLES))
