@@ -75,31 +75,40 @@ def _micros(duration: str) -> int:
     return int(amount) * scale * 1_000_000
 
 
-def sliding_window_rows(feed: DataFrame, window: str = "5 minutes", slide: str = "15 seconds") -> DataFrame:
-    """Each post once per sliding window [s, s + window) holding its created_at.
+def sliding_window_rows(
+    feed: DataFrame, window: str = "5 minutes", slide: str = "15 seconds", time_column: str = "created_at"
+) -> DataFrame:
+    """Each post once per sliding window [s, s + window) holding its time.
 
     Windows start at every multiple of ``slide`` since 1970-01-01 UTC; the result
     has window_start, window_end, post_id and text. Nothing is counted, so the
-    output is window/slide times the input; count panes instead where counts are wanted.
+    output is window/slide times the input; count panes instead where counts are
+    wanted. ``time_column`` picks creation time or, e.g., arrival time.
     """
-    w = F.window("created_at", window, slide)
+    w = F.window(time_column, window, slide)
     return feed.select(w.start.alias("window_start"), w.end.alias("window_end"), "post_id", "text")
 
 
 def hashtag_window_counts(
-    feed: DataFrame, lang: str = "fr", window: str = "5 minutes", slide: str = "15 seconds"
+    feed: DataFrame,
+    lang: str = "fr",
+    window: str = "5 minutes",
+    slide: str = "15 seconds",
+    time_column: str = "created_at",
 ) -> DataFrame:
-    """Occurrences of each hashtag in every sliding window, timed by created_at.
+    """Occurrences of each hashtag in every sliding window, timed by ``time_column``.
 
     Rows are first counted per slide-long pane, then each pane count is added to
     the window/slide windows that cover it. This shuffles pane counts instead of
-    copying every occurrence into each of its windows.
+    copying every occurrence into each of its windows. Timing by creation time
+    gives event-time windows; timing by arrival time gives the windows a
+    processing-time stream would see.
     """
     window_us, slide_us = _micros(window), _micros(slide)
     if window_us % slide_us:
         raise ValueError("window length must be a multiple of the slide")
     panes_per_window = window_us // slide_us
-    occurrences = timed_hashtags(feed, lang)
+    occurrences = timed_hashtags(feed, lang, time_column)
     pane = F.floor(F.unix_micros("ts") / F.lit(slide_us)).cast("long")
     pane_counts = occurrences.where(F.col("ts").isNotNull()).groupBy(pane.alias("pane"), "hashtag").agg(
         F.count(F.lit(1)).alias("n")
