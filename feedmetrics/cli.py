@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from feedmetrics.operators.messages import topic_listing
 from feedmetrics.plans import catalog, jobs, publishing
-from feedmetrics.sinks.files import write_table
+from feedmetrics.sinks.files import overwrite_csv, write_table
 from feedmetrics.sources.topics import TopicCluster, read_topics
 from feedmetrics.streaming import engagement as stream_eng
 from feedmetrics.streaming import feed as stream_feed
@@ -44,6 +44,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--tables", required=True)
     report.add_argument("--output", required=True)
     report.add_argument("--now", help="report time (ISO-8601) standing in for posts without a time")
+    report.add_argument("--format", choices=["parquet", "csv"], default="parquet",
+                        help="csv writes one headerless part, as the KPI feed expects")
 
     for name, help_text in (
         ("engagement-stream", "closed quarter-hour figures by event time"),
@@ -120,7 +122,11 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     if args.command == "report":
         job = getattr(catalog, args.name)
         kwargs = {"now": args.now} if "now" in inspect.signature(job).parameters else {}
-        write_table(job(spark, args.tables, **kwargs), args.output)
+        result = job(spark, args.tables, **kwargs)
+        if args.format == "csv":
+            overwrite_csv(result, args.output)
+        else:
+            write_table(result, args.output)
     elif args.command == "engagement-stream":
         stream_eng.start_engagement_stream(
             spark, args.brokers, args.output, args.checkpoint, args.status, args.topics,

@@ -8,7 +8,7 @@ import uuid
 
 from feedmetrics.cli import run
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_SCHEMA
-from feedmetrics.plans import jobs
+from feedmetrics.plans import catalog, jobs
 from feedmetrics.plans.publishing import publish_table_rows, rows_as_json
 from feedmetrics.sinks.files import append_csv, overwrite_csv, write_text
 from feedmetrics.sources import files
@@ -194,3 +194,15 @@ def test_command_line_topic_inspect_reports_the_count(spark, workdir, capsys):
     publish(spark.createDataFrame([("a",), ("b",)], "value string"), cluster, "feed-posts", batch_id=0)
     run(["topic-inspect", "--brokers", cluster.brokers, "--rows", "0"], spark=spark)
     assert "feed-posts: 2 messages" in capsys.readouterr().out
+
+
+def test_command_line_report_as_csv(spark, workdir):
+    run(
+        ["report", "engagement_by_quarter_hour", "--tables", tables_dir("sf0.001"), "--output", f"{workdir}/kpi",
+         "--now", "2024-03-15T00:00:00Z", "--format", "csv"],
+        spark=spark,
+    )
+    back = spark.read.schema(ENGAGEMENT_SCHEMA).csv(f"{workdir}/kpi")
+    expected = catalog.engagement_by_quarter_hour(spark, tables_dir("sf0.001"), "2024-03-15T00:00:00Z")
+    assert sorted(back.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert len([f for f in os.listdir(f"{workdir}/kpi") if f.startswith("part-")]) == 1
