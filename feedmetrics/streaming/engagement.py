@@ -124,7 +124,10 @@ def start_engagement_stream(
     figures = closed_bucket_figures(envelopes, watermark_delay, deduplicate=cluster.is_folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_csv(batch, batch_folder(output_folder, batch_id), single_file=False)
+        # A trigger emits only the buckets the watermark just closed (at most a
+        # few days' worth of quarter hours), so one CSV part per batch suffices
+        # instead of one per state partition.
+        overwrite_csv(batch, batch_folder(output_folder, batch_id), single_file=True)
 
     writer = figures.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start_with_idle_marker(spark, writer, status_folder, trigger_seconds, available_now)
