@@ -164,3 +164,17 @@ def test_continuous_run_marks_idle_once(spark, workdir):
     finally:
         query.stop()
     assert [r.message for r in read_status(spark, f"{workdir}/status").collect()] == ["no event arrived"]
+
+
+def test_relay_can_publish_whole_posts_as_json(spark, workdir):
+    land_feed(spark, f"{workdir}/landing/a", [feed_row(7, "#big_data x", minute=3), feed_row(8, None)])
+    cluster = TopicCluster(f"{workdir}/cluster")
+    stream_feed.start_feed_relay(
+        spark, f"{workdir}/landing/*", cluster.brokers, f"{workdir}/archive/texts", f"{workdir}/ck",
+        payload="json", available_now=True,
+    ).awaitTermination()
+    values = [json.loads(r.value) for r in read_topics(spark, cluster, ["feed-relay"]).collect()]
+    assert len(values) == 1
+    post = values[0]
+    assert (post["post_id"], post["lang"], post["text"]) == (7, "fr", "#big_data x")
+    assert post["created_at"].startswith("2024-03-01T09:03:07.000000")
