@@ -107,21 +107,26 @@ def whitespace_tokens_lower(c: ColumnOrName) -> Column:
 
 # ------------------------------------------------------------------------ time
 
-_ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 _ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
 
 
 def parse_iso_utc(c: ColumnOrName) -> Column:
     """ISO-8601 text to a timestamp, reading text without an offset as UTC.
 
     Date-only text gives midnight UTC; any other format gives NULL. The explicit
-    'Z' makes the result independent of the session time zone.
+    'Z' makes the result independent of the session time zone. One regular
+    expression decides whether the text is ISO-8601 at all; the date-only and
+    offset cases are then told apart by length and fixed positions, which costs
+    far less per row than further expressions.
     """
     s = as_column(c)
+    n = F.length(s)
+    has_offset = s.endswith("Z") | (
+        (n > 10) & F.substring(s, -6, 1).isin("+", "-") & (F.substring(s, -3, 1) == ":")
+    )
     with_zone = (
-        F.when(s.rlike(f"^{_ISO_DATE}$"), F.concat(s, F.lit("T00:00:00Z")))
-        .when(s.rlike(_HAS_ZONE), s)
+        F.when(n == 10, F.concat(s, F.lit("T00:00:00Z")))
+        .when(has_offset, s)
         .otherwise(F.concat(s, F.lit("Z")))
     )
     return F.when(s.rlike(_ISO_TIMESTAMP), with_zone.try_cast("timestamp"))

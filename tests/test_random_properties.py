@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal, InvalidOperation
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.columns import lenient_int, quarter_hour_label, space_tokens, trimmed_length, utc_day
+from feedmetrics.functions.columns import (
+    lenient_int,
+    parse_iso_utc,
+    quarter_hour_label,
+    space_tokens,
+    trimmed_length,
+    utc_day,
+)
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 TEXT = st.text(alphabet=st.sampled_from([" ", "a", "B", "\t", "\r", "\n", "\x01", "​", "é", "😀", "#"]), max_size=12)
@@ -75,3 +83,39 @@ def test_day_and_quarter_hour_labels(spark, micros):
     frame = spark.createDataFrame([(m,) for m in micros], "m long").select(F.timestamp_micros("m").alias("t"))
     rows = frame.select(utc_day("t"), quarter_hour_label("t")).collect()
     assert [tuple(r) for r in rows] == [label_reference(m) for m in micros]
+
+
+def iso_text():
+    date = st.tuples(st.integers(1990, 2030), st.integers(1, 13), st.integers(1, 31)).map(
+        lambda d: f"{d[0]:04d}-{d[1]:02d}-{d[2]:02d}"
+    )
+    clock = st.tuples(st.integers(0, 23), st.integers(0, 59), st.integers(0, 59)).map(
+        lambda t: f"T{t[0]:02d}:{t[1]:02d}:{t[2]:02d}"
+    )
+    fraction = st.integers(1, 6).flatmap(lambda n: st.integers(0, 10**n - 1).map(lambda v: f".{v:0{n}d}"))
+    offset = st.sampled_from(["", "Z", "+01:00", "-05:30", "+14:00", "-00:00"])
+    timed = st.tuples(date, clock, st.one_of(st.just(""), fraction), offset).map("".join)
+    other = st.sampled_from(["01/03/2024 09:00", "2024", "2024-03", "2024-03-01 09:00:00", "", "2024-3-1"])
+    return st.one_of(date, timed, other)
+
+
+def iso_reference(s: str):
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?", s):
+        return None
+    try:
+        moment = dt.datetime.fromisoformat(s.replace("Z", "+00:00"))
+    except ValueError:
+        return None
+    if moment.tzinfo is None:
+        moment = moment.replace(tzinfo=dt.timezone.utc)
+    return moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+
+
+@SETTINGS
+@given(st.lists(iso_text(), min_size=1, max_size=40))
+def test_iso_times_read_in_utc(spark, values):
+    frame = spark.createDataFrame([(v,) for v in values], "s string")
+    micros = [r[0] for r in frame.select(F.unix_micros(parse_iso_utc("s"))).collect()]
+    epoch = dt.datetime(1970, 1, 1)
+    expected = [None if (m := iso_reference(v)) is None else (m - epoch) // dt.timedelta(microseconds=1) for v in values]
+    assert micros == expected
