@@ -23,7 +23,7 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[Healt
 TEXT = st.text(alphabet=st.sampled_from([" ", "a", "B", "\t", "\r", "\n", "\x01", "​", "é", "😀", "#"]), max_size=12)
 
 
-def tokens_reference(s: str) -> list[str]:
+def expected_tokens(s: str) -> list[str]:
     if s == "":
         return [""]
     parts = s.split(" ")
@@ -32,12 +32,12 @@ def tokens_reference(s: str) -> list[str]:
     return parts
 
 
-def trimmed_reference(s: str) -> int:
+def expected_trimmed_length(s: str) -> int:
     edges = "".join(chr(c) for c in range(0x21))
     return len(s.strip(edges))
 
 
-def lenient_int_reference(s: str):
+def expected_lenient_int(s: str):
     try:
         number = Decimal(s.strip(" "))
     except InvalidOperation:
@@ -48,7 +48,7 @@ def lenient_int_reference(s: str):
     return whole if -(2**31) <= whole < 2**31 else None
 
 
-def label_reference(micros: int):
+def expected_labels(micros: int):
     moment = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
     quarter = moment.minute // 15
     hour = f"{moment.hour:02d}"
@@ -60,8 +60,8 @@ def label_reference(micros: int):
 def test_space_tokens_and_trimmed_length(spark, values):
     frame = spark.createDataFrame([(v,) for v in values], "s string")
     rows = frame.select(space_tokens("s").alias("t"), trimmed_length("s").alias("n")).collect()
-    assert [r.t for r in rows] == [tokens_reference(v) for v in values]
-    assert [r.n for r in rows] == [trimmed_reference(v) for v in values]
+    assert [r.t for r in rows] == [expected_tokens(v) for v in values]
+    assert [r.n for r in rows] == [expected_trimmed_length(v) for v in values]
 
 
 NUMBERISH = st.text(alphabet=st.sampled_from(list("0123456789") + ["-", ".", " ", "x"]), max_size=14).filter(
@@ -74,7 +74,7 @@ NUMBERISH = st.text(alphabet=st.sampled_from(list("0123456789") + ["-", ".", " "
 def test_lenient_int(spark, values):
     frame = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in frame.select(lenient_int("s")).collect()]
-    assert got == [lenient_int_reference(v) for v in values]
+    assert got == [expected_lenient_int(v) for v in values]
 
 
 @SETTINGS
@@ -82,7 +82,7 @@ def test_lenient_int(spark, values):
 def test_day_and_quarter_hour_labels(spark, micros):
     frame = spark.createDataFrame([(m,) for m in micros], "m long").select(F.timestamp_micros("m").alias("t"))
     rows = frame.select(utc_day("t"), quarter_hour_label("t")).collect()
-    assert [tuple(r) for r in rows] == [label_reference(m) for m in micros]
+    assert [tuple(r) for r in rows] == [expected_labels(m) for m in micros]
 
 
 def iso_text():
@@ -99,7 +99,7 @@ def iso_text():
     return st.one_of(date, timed, other)
 
 
-def iso_reference(s: str):
+def expected_iso_time(s: str):
     if not re.fullmatch(r"\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?)?", s):
         return None
     try:
@@ -117,5 +117,5 @@ def test_iso_times_read_in_utc(spark, values):
     frame = spark.createDataFrame([(v,) for v in values], "s string")
     micros = [r[0] for r in frame.select(F.unix_micros(parse_iso_utc("s"))).collect()]
     epoch = dt.datetime(1970, 1, 1)
-    expected = [None if (m := iso_reference(v)) is None else (m - epoch) // dt.timedelta(microseconds=1) for v in values]
+    expected = [None if (m := expected_iso_time(v)) is None else (m - epoch) // dt.timedelta(microseconds=1) for v in values]
     assert micros == expected
