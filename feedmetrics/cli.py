@@ -58,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--checkpoint", required=True)
         stream.add_argument("--status")
         stream.add_argument("--trigger-seconds", type=int, default=600)
+        stream.add_argument("--kpi-table", help="per-batch mode: also merge partials into this KPI table")
         stream.add_argument("--security-protocol")
         stream.add_argument("--kerberos-service-name")
 
@@ -135,7 +136,7 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     elif args.command == "engagement-per-batch":
         stream_eng.start_engagement_per_batch(
             spark, args.brokers, args.output, args.checkpoint, args.status, args.topics,
-            trigger_seconds=args.trigger_seconds, cluster=_cluster(args),
+            trigger_seconds=args.trigger_seconds, cluster=_cluster(args), kpi_folder=args.kpi_table,
         ).awaitTermination()
     elif args.command == "postal-consumer":
         stream_postal.start_postal_consumer(

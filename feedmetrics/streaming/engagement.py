@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedmetrics.functions.columns import above_watermark, quarter_hour_label, utc_day
 from feedmetrics.functions.schemas import MESSAGE_ID
 from feedmetrics.operators import engagement as eng
+from feedmetrics.plans.jobs import upsert_engagement
 from feedmetrics.sinks.files import append_csv, overwrite_csv
 from feedmetrics.sources.topics import TopicCluster, stream_topics
 from feedmetrics.streaming.sinks import (
@@ -133,19 +134,26 @@ def start_engagement_stream(
     return _start_with_idle_marker(spark, writer, status_folder, trigger_seconds, available_now)
 
 
-def partial_figures_writer(output_folder: str, now=None) -> BatchFunction:
+def partial_figures_writer(output_folder: str, now=None, kpi_folder: str | None = None) -> BatchFunction:
     """Batch function: a batch's own figures as one CSV folder; an empty batch writes nothing.
 
     A batch whose messages all fail the language filter writes an empty folder
-    and no marker: messages did arrive.
+    and no marker: messages did arrive. With ``kpi_folder``, the batch's partial
+    figures are also upserted under its batch id into a KPI table that holds one
+    merged row per bucket (``plans.jobs.upsert_engagement``).
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         posts = eng.parse_posts(batch, fields=eng.FIGURE_FIELDS)
-        figures = eng.engagement_by_quarter_hour(eng.quarter_hour_buckets(posts), now)
-        overwrite_csv(figures, batch_folder(output_folder, batch_id), single_file=True)
+        figures = eng.engagement_by_quarter_hour(eng.quarter_hour_buckets(posts), now).persist()
+        try:
+            overwrite_csv(figures, batch_folder(output_folder, batch_id), single_file=True)
+            if kpi_folder is not None:
+                upsert_engagement(batch.sparkSession, figures.withColumn("batch_id", F.lit(batch_id)), kpi_folder)
+        finally:
+            figures.unpersist()
 
     return read_once(write)
 
@@ -162,12 +170,16 @@ def start_engagement_per_batch(
     available_now: bool = False,
     max_per_trigger: int | None = None,
     cluster: TopicCluster | None = None,
+    kpi_folder: str | None = None,
 ) -> StreamingQuery:
-    """Post topics -> each micro-batch's partial figures appended as CSV, idle marker when empty."""
+    """Post topics -> each micro-batch's partial figures appended as CSV, idle marker when empty.
+
+    With ``kpi_folder`` the partials are also merged into a KPI table of whole buckets.
+    """
     cluster = cluster or TopicCluster(brokers)
     envelopes = stream_topics(spark, cluster, topics, max_per_trigger=max_per_trigger)
     writer = (
-        envelopes.writeStream.foreachBatch(partial_figures_writer(output_folder, now))
+        envelopes.writeStream.foreachBatch(partial_figures_writer(output_folder, now, kpi_folder))
         .option("checkpointLocation", checkpoint)
     )
     return _start_with_idle_marker(spark, writer, status_folder, trigger_seconds, available_now)

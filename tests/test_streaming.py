@@ -9,6 +9,7 @@ import time
 
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
 from feedmetrics.operators.posts import hashtag_window_counts
+from feedmetrics.plans import jobs
 from feedmetrics.sources.topics import TopicCluster, read_topics
 from feedmetrics.streaming import engagement as stream_eng
 from feedmetrics.streaming import feed as stream_feed
@@ -41,6 +42,12 @@ def test_per_batch_mode_splits_a_bucket_and_event_time_mode_keeps_it_whole(spark
         ("2024-03-01", "09:00 - 09:15", 1, 0, 0.0),
         ("2024-03-01", "09:00 - 09:15", 2, 1, 50.0),
     ]
+    stream_eng.start_engagement_per_batch(
+        spark, cluster.brokers, f"{workdir}/partial2", f"{workdir}/ck3", now="2024-03-20T00:00:00Z",
+        available_now=True, max_per_trigger=1, kpi_folder=f"{workdir}/kpi-table",
+    ).awaitTermination()
+    merged = [tuple(r) for r in jobs.read_engagement_table(spark, f"{workdir}/kpi-table").collect()]
+    assert merged == [("2024-03-01", "09:00 - 09:15", 3, 1, 33.33)]
     run = dict(
         spark=spark, brokers=cluster.brokers, output_folder=f"{workdir}/whole", checkpoint=f"{workdir}/ck2",
         watermark_delay="10 minutes", available_now=True, max_per_trigger=1,
