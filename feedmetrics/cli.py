@@ -58,7 +58,8 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--checkpoint", required=True)
         stream.add_argument("--status")
         stream.add_argument("--trigger-seconds", type=int, default=600)
-        stream.add_argument("--kpi-table", help="per-batch mode: also merge partials into this KPI table")
+        if name == "engagement-per-batch":
+            stream.add_argument("--kpi-table", help="also merge each batch's partials into this KPI table")
         stream.add_argument("--security-protocol")
         stream.add_argument("--kerberos-service-name")
 
