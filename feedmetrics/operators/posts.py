@@ -32,8 +32,11 @@ def track_terms(feed: DataFrame, terms: Iterable[str] = DEFAULT_TERMS) -> DataFr
     wanted = list(terms)
     if not wanted:
         return feed
-    lowered = F.array(*[F.lower(F.lit(t)) for t in wanted])
-    return feed.where(F.col("text").isNotNull() & F.arrays_overlap(whitespace_tokens_lower("text"), lowered))
+    # The lower-cased terms fold into constants, so a long term list becomes one
+    # hash set shared by all rows and each post costs one lookup per token.
+    lowered = [F.lower(F.lit(t)) for t in wanted]
+    mentions = F.exists(whitespace_tokens_lower("text"), lambda token: token.isin(lowered))
+    return feed.where(F.col("text").isNotNull() & mentions)
 
 
 def post_texts(feed: DataFrame) -> DataFrame:
