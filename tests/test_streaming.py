@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 import time
+from types import SimpleNamespace
 
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
 from feedmetrics.operators.posts import hashtag_window_counts
@@ -14,7 +15,7 @@ from feedmetrics.sources.topics import TopicCluster, read_topics
 from feedmetrics.streaming import engagement as stream_eng
 from feedmetrics.streaming import feed as stream_feed
 from feedmetrics.streaming import postal as stream_postal
-from feedmetrics.streaming.sinks import read_status
+from feedmetrics.streaming.sinks import IdleMarkerListener, read_status
 
 
 def land_messages(spark, cluster: TopicCluster, chunk: str, posts, start_offset: int = 0, topic="feed-posts"):
@@ -185,3 +186,27 @@ def test_relay_can_publish_whole_posts_as_json(spark, workdir):
     post = values[0]
     assert (post["post_id"], post["lang"], post["text"]) == (7, "fr", "#big_data x")
     assert post["created_at"].startswith("2024-03-01T09:03:07.000000")
+
+
+def test_idle_listener_marks_once_per_idle_spell(spark, workdir):
+    status = f"{workdir}/status"
+    listener = IdleMarkerListener(spark, status, "query-a")
+
+    def marker_files():
+        return sorted(f for f in os.listdir(status) if f.startswith("part-")) if os.path.exists(status) else []
+
+    listener.onQueryIdle(SimpleNamespace(id="query-b"))
+    assert marker_files() == []
+    listener.onQueryIdle(SimpleNamespace(id="query-a"))
+    first = marker_files()
+    assert len(first) == 1
+    listener.onQueryIdle(SimpleNamespace(id="query-a"))
+    assert marker_files() == first
+    listener.onQueryProgress(SimpleNamespace(progress=SimpleNamespace(id="query-a", numInputRows=5)))
+    listener.onQueryIdle(SimpleNamespace(id="query-a"))
+    assert marker_files() != first
+    listener.onQueryTerminated(SimpleNamespace(id="query-a"))
+    listener.onQueryProgress(SimpleNamespace(progress=SimpleNamespace(id="query-a", numInputRows=5)))
+    after_end = marker_files()
+    listener.onQueryIdle(SimpleNamespace(id="query-a"))
+    assert marker_files() == after_end
