@@ -13,6 +13,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA
+
 Paths = str | Sequence[str]
 
 
@@ -88,3 +90,14 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     statuses = fs.globStatus(path) or []
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
+
+
+def read_engagement_csv(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Headerless engagement CSV (a KPI folder, a glob of per-batch folders, or files) with its fixed schema."""
+    return (
+        spark.read.schema(ENGAGEMENT_SCHEMA)
+        .option("header", False)
+        .option("quote", '"')
+        .option("escape", '"')
+        .csv(_paths(paths))
+    )

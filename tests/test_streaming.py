@@ -8,9 +8,10 @@ import os
 import time
 from types import SimpleNamespace
 
-from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_SCHEMA, FEED_SCHEMA
+from feedmetrics.functions.schemas import ENVELOPE_SCHEMA, FEED_SCHEMA
 from feedmetrics.operators.posts import hashtag_window_counts
 from feedmetrics.plans import jobs
+from feedmetrics.sources.files import read_engagement_csv
 from feedmetrics.sources.topics import TopicCluster, read_topics
 from feedmetrics.streaming import engagement as stream_eng
 from feedmetrics.streaming import feed as stream_feed
@@ -28,7 +29,7 @@ def land_messages(spark, cluster: TopicCluster, chunk: str, posts, start_offset:
 
 
 def read_kpis(spark, folder):
-    return sorted(tuple(r) for r in spark.read.schema(ENGAGEMENT_SCHEMA).csv(f"{folder}/*").collect())
+    return sorted(tuple(r) for r in read_engagement_csv(spark, f"{folder}/*").collect())
 
 
 def test_per_batch_mode_splits_a_bucket_and_event_time_mode_keeps_it_whole(spark, workdir):
