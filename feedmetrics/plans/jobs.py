@@ -29,7 +29,12 @@ def retail_lines_with_day(spark: SparkSession, input_folder: str) -> DataFrame:
 
 
 def run_retail_batch_job(spark: SparkSession, input_folder: str, output_folder: str, now=None) -> None:
-    """Enrich every daily retail line and write the lines as a Parquet table partitioned by file day."""
+    """Enrich every daily retail line and write the lines as a Parquet table partitioned by file day.
+
+    Each input file holds one day, and a task reads splits of one file (or a few
+    small files), so each task writes into one or a few day partitions: no
+    shuffle is needed to keep the number of output files in check.
+    """
     lines = retail_lines_with_day(spark, input_folder)
     enriched = retail.retail_enrich(lines, now, keep=["file_day"])
     write_table(enriched, output_folder, partition_by=["file_day"])
