@@ -145,3 +145,21 @@ def upsert_engagement(spark: SparkSession, partials: DataFrame, kpi_folder: str,
 
 def read_engagement_table(spark: SparkSession, kpi_folder: str) -> DataFrame:
     return spark.read.parquet(f"{kpi_folder}/merged")
+
+
+def save_message_table(spark: SparkSession, envelopes: DataFrame, table: str, path: str, buckets: int) -> None:
+    """Store distinct messages as a catalog table bucketed and sorted by message identity.
+
+    Readers of ``spark.table(table)`` then deduplicate without a shuffle: the
+    bucketing already places every copy of a message in the same task. Bucketing
+    by the full identity, not by (topic, partition), keeps the buckets even when
+    one topic partition carries a third of the traffic.
+    """
+    messages = envelopes.select(*ENVELOPE_COLUMNS).distinct()
+    (
+        messages.write.mode("overwrite")
+        .bucketBy(buckets, "topic", "partition", "offset")
+        .sortBy("topic", "partition", "offset")
+        .option("path", path)
+        .saveAsTable(table)
+    )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import uuid
 
 import pytest
 
-from feedmetrics.plans import catalog
-from tests.conftest import tables_dir
+from feedmetrics.operators import engagement as eng
+from feedmetrics.plans import catalog, jobs
+from tests.conftest import as_bag, tables_dir
 
 TABLES = tables_dir("sf0.01")
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas")
@@ -82,3 +84,17 @@ def test_scans_read_only_needed_columns(spark, name, read_schema):
 
 def test_language_filter_reaches_the_feed_scan(spark):
     assert "PushedFilters: [IsNotNull(lang), EqualTo(lang,fr)]" in plan_text(catalog.hashtags_by_language(spark, TABLES))
+
+
+def test_bucketed_message_table_deduplicates_without_a_shuffle(spark, workdir):
+    table = f"messages_{uuid.uuid4().hex[:8]}"
+    messages = spark.read.parquet(f"{TABLES}/post_messages.parquet")
+    jobs.save_message_table(spark, messages, table, f"{workdir}/store", buckets=8)
+
+    def figures(envelopes):
+        posts = eng.parse_posts(envelopes, fields=eng.FIGURE_FIELDS)
+        return eng.engagement_by_quarter_hour(eng.quarter_hour_buckets(posts), "2024-03-15T00:00:00Z")
+
+    stored = figures(spark.table(table))
+    assert plan_text(stored).count("Exchange hashpartitioning") == 1
+    assert as_bag(stored.collect()) == as_bag(figures(messages).collect())
