@@ -1,8 +1,8 @@
 """File sinks: headerless CSV parts and plain text folders.
 
 Writes are parallel by default: each task writes its own part. ``single_file``
-asks for exactly one part, which funnels the write through one task and is
-meant for small outputs such as a KPI report or a status row.
+asks for exactly one part, which funnels the finished rows through one writing
+task and is meant for small outputs such as a KPI report or a status row.
 """
 
 from __future__ import annotations
@@ -11,7 +11,11 @@ from pyspark.sql import DataFrame
 
 
 def _one_part(frame: DataFrame, single_file: bool) -> DataFrame:
-    return frame.coalesce(1) if single_file else frame
+    # repartition, not coalesce: coalesce(1) is narrow and would run the whole
+    # upstream stage (e.g. the final aggregation over every partial result) in
+    # one task; repartition keeps that stage parallel and moves only the final
+    # rows to the single writer.
+    return frame.repartition(1) if single_file else frame
 
 
 def _csv_writer(frame: DataFrame, mode: str):
