@@ -52,7 +52,8 @@ def document_templates(documents: DataFrame, doc_id: str, text: str) -> DataFram
                         lines.setdefault(leaf, []).append(number)
                         weight[leaf] = weight.get(leaf, 0) + len(words)
                 rows += [(one, leaf, weight[leaf] / total, numbers) for leaf, numbers in lines.items()]
-            yield pd.DataFrame(rows, columns=["id", "template", "share", "lines"])
+            if rows:
+                yield pd.DataFrame(rows, columns=["id", "template", "share", "lines"])
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna()
     return rows.mapInPandas(parsed, LINES.format(id=rows.schema["id"].dataType.simpleString()))

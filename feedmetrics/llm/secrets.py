@@ -103,7 +103,8 @@ def sample_tokens(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
                 for _, start, end in [*known_spans(body), ("", len(body), len(body))]:
                     tokens += IDENTIFIER.findall(body, at, max(at, start))
                     at = max(at, end)
-            yield pd.DataFrame({"token": tokens, "is_random": False}, columns=["token", "is_random"])
+            if tokens:
+                yield pd.DataFrame({"token": tokens, "is_random": False})
 
     rows = documents.select(F.col(doc_id).cast("string").alias("id"), F.col(text).alias("text")).dropna()
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))

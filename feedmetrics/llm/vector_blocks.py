@@ -110,7 +110,8 @@ def search_blocks(
                 width = min(pair.query_width, pair.width)  # what lies beyond meets only zeros
                 best = BestOfQuery(len(asked[0]), top)
                 search((asked[0], asked[1][:, :width]), (offered[0], offered[1][:, :width]), best)
-                yield best.rows(asked[0])
+                if any(best.heaps):
+                    yield best.rows(asked[0])
 
     asked = pack(queries, QUERY_BLOCK_BYTES)[0].select(
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
