@@ -53,7 +53,8 @@ def search_by_length(queries: Block, candidates: Block, best: BestOfQuery) -> No
     directions = asked / np.where(asked_length == 0, 1, asked_length)[:, None]
     if np.abs(asked).max() * np.abs(vectors).max() * asked.shape[1] >= 2**53:
         # Too large for exact doubles: whole numbers of any size, without pruning.
-        products = np.clip(asked.astype(int).astype(object) @ vectors.astype(int).astype(object).T, -LONG, LONG)
+        whole = np.vectorize(int, otypes=[object])
+        products = np.clip(whole(asked) @ whole(vectors).T, -LONG, LONG)
         rows, columns = np.nonzero(query_ids[:, None] != ids[None, :])
         best.offer(rows, products[rows, columns], ids[columns])
         return
