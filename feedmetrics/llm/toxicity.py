@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedmetrics.llm.shared import stored
 from feedmetrics.llm.words import WordHasher
 
 # ASCII characters that are neither letters nor digits part words.
@@ -32,34 +33,42 @@ TOXIC_FROM = 0.7
 
 
 def _counts(labelled: DataFrame) -> DataFrame:
-    """For each label and word or beginning: how many of the labelled texts hold it."""
+    """For each word or beginning: how many ordinary and how many toxic texts hold it."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher, counts = WordHasher(BETWEEN_WORDS), np.zeros((2, 1 << WORD_BITS), np.int32)
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 counts[label, hasher.beginnings(text)[0] >> SHIFT] += 1  # once a text, however often it occurs
-        found = np.flatnonzero(counts.reshape(-1))
-        yield pd.DataFrame({"expression": found, "n": counts.reshape(-1)[found]})
+        found = np.flatnonzero(counts.any(axis=0))
+        yield pd.DataFrame({"expression": found, "ordinary": counts[0, found], "toxic": counts[1, found]})
 
-    return labelled.mapInPandas(counted, "expression int, n long").groupBy("expression").agg(F.sum("n").alias("n"))
+    counts = labelled.mapInPandas(counted, "expression int, ordinary long, toxic long").groupBy("expression")
+    return stored(counts.agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "expressions")
 
 
 def fit_weights(labelled: DataFrame) -> np.ndarray:
     """Log-probability of each expression under the toxic model less that under the ordinary one;
     NaN for those in too few texts.
 
-    The driver gets one row for each label and hash: at most 2 * 2**WORD_BITS.
+    The driver gets a number for each known expression: at most 2**WORD_BITS.
     """
-    table = _counts(labelled).toPandas()
-    counts = np.zeros((2, 1 << WORD_BITS))
-    counts.reshape(-1)[table["expression"].to_numpy(int)] = table["n"].to_numpy()
-    total = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    kept = np.maximum(counts - 1, 0)
-    given_away = np.maximum(total - kept.sum(axis=1, keepdims=True), 1)
-    classes = np.maximum((counts > 0).sum(axis=0), 1)  # the shared count: in how many classes it occurs
-    ordinary, toxic = np.log(kept / total + given_away / total * classes / classes.sum())
-    return np.where(counts.sum(axis=0) >= KNOWN_FROM, toxic - ordinary, np.nan).astype(np.float32)
+    counts = _counts(labelled)
+    classes = sum((F.col(name) > 0).cast("int") for name in ("ordinary", "toxic"))  # the shared count of an expression
+    sums = {"classes": F.sum(classes - 1) + (1 << WORD_BITS)}  # an expression not seen yet counts like one of one class
+    for name in ("ordinary", "toxic"):
+        sums |= {name: F.sum(name), f"{name}_given": F.sum(F.least(F.col(name), F.lit(1)))}
+    total = counts.agg(*[F.greatest(F.coalesce(value, F.lit(1)), F.lit(1)).alias(name) for name, value in sums.items()]).first()
+
+    def log_probability(name: str) -> Column:
+        kept = F.greatest(F.col(name) - 1, F.lit(0))
+        return F.log((kept + total[f"{name}_given"] * classes / total["classes"]) / total[name])
+
+    weight = (log_probability("toxic") - log_probability("ordinary")).cast("float").alias("weight")
+    known = counts.where(F.col("ordinary") + F.col("toxic") >= KNOWN_FROM).select("expression", weight).toPandas()
+    weights = np.full(1 << WORD_BITS, np.nan, np.float32)
+    weights[known["expression"].to_numpy(int)] = known["weight"].to_numpy()
+    return weights
 
 
 def text_features(hasher: WordHasher, weights: np.ndarray, text: str) -> tuple[float, float]:
@@ -95,6 +104,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
     spark = labelled.sparkSession
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("label"))
     rows = rows.where(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+    rows = stored(rows, "labelled-texts")
     part = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE))  # copies fall into the same part
     weights = spark.sparkContext.broadcast(fit_weights(rows.where(part != 0)))
 
