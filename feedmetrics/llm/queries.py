@@ -49,8 +49,11 @@ def _held_out() -> Column:
 
 
 def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents that may be learned from."""
-    return documents.where(~_held_out()).join(labels.select("doc_id", "toxic"), "doc_id")
+    """Labelled documents that may be learned from.
+
+    Labels grow with the documents, so the join is planned alike at every size.
+    """
+    return documents.where(~_held_out()).join(labels.select("doc_id", "toxic").hint("merge"), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
