@@ -31,8 +31,12 @@ def lenient_int(c: ColumnOrName) -> Column:
 
 
 def lenient_double(c: ColumnOrName) -> Column:
-    """Text to a double without ever raising; text that is not a number gives NULL."""
-    return F.trim(as_column(c)).try_cast("double")
+    """Text to a double without ever raising; text that is not a decimal number gives NULL.
+
+    A cast alone would also read type suffixes (``6d``), hexadecimal numbers, NaN and Infinity.
+    """
+    text = F.trim(as_column(c))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def round_half_up(c: ColumnOrName, scale: int = 2) -> Column:

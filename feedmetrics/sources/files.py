@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA
 
@@ -46,11 +47,15 @@ def read_csv_text(spark: SparkSession, paths: Paths, multi_line: bool = False) -
 
 
 def read_csv_inferred(spark: SparkSession, paths: Paths, multi_line: bool = False) -> DataFrame:
-    """As ``read_csv_text``, with column types inferred from all values.
+    """As ``read_csv_text``, with column types inferred from all values: int, bigint, double or,
+    for anything else such as dates and very large integers, string.
 
     Inference costs an extra pass over the data; prefer explicit casts on large inputs.
     """
-    return _delimited(spark, ",", multi_line).option("inferSchema", True).csv(_paths(paths))
+    inferred = _delimited(spark, ",", multi_line).option("inferSchema", True).csv(_paths(paths)).schema
+    numbers = ("int", "bigint", "double")
+    columns = [f if f.dataType.simpleString() in numbers else StructField(f.name, StringType()) for f in inferred]
+    return _delimited(spark, ",", multi_line).schema(StructType(columns)).csv(_paths(paths))
 
 
 def read_tsv_text(spark: SparkSession, paths: Paths) -> DataFrame:

@@ -129,16 +129,16 @@ def stream_topics(
     topics: Iterable[str],
     starting: str | dt.datetime = "earliest",
     max_per_trigger: int | None = None,
-    replay_horizon: str = "1 hour",
+    replay_horizon: str = "7 days",
     deduplicate: bool = True,
 ) -> DataFrame:
     """Streaming envelopes of the named topics, each message once.
 
     Kafka delivers each offset once under a checkpoint, so its stream keeps no
     deduplication state. Folder topics may hold replayed copies of a message, so
-    they are deduplicated on (topic, partition, offset) within ``replay_horizon``
-    of arrival time: state is kept only that long, and a copy arriving later than
-    that is dropped as late, which is right for a copy. ``starting='latest'``
+    they are deduplicated on (topic, partition, offset). An identity is remembered
+    for ``replay_horizon`` after it was read, so a copy that lands later than that
+    is delivered again. Originals are never late, however old their arrival time. ``starting='latest'``
     delivers only messages that arrive after the query starts; Kafka keeps that
     position in the checkpoint, while a folder topic needs the first run's start
     time passed as ``starting`` (an aware datetime) when the query is restarted. ``max_per_trigger``
@@ -176,7 +176,9 @@ def stream_topics(
         envelopes = envelopes.where(F.col("timestamp") > F.lit(start))
     if not deduplicate:
         return envelopes
-    return envelopes.withWatermark("timestamp", replay_horizon).dropDuplicatesWithinWatermark(list(MESSAGE_ID))
+    # The watermark follows the time of reading: topics and backfills may land in any order.
+    read = envelopes.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", replay_horizon)
+    return read.dropDuplicatesWithinWatermark(list(MESSAGE_ID)).drop("read_at")
 
 
 def publish(
