@@ -65,9 +65,9 @@ def fit_weights(labelled: DataFrame) -> np.ndarray:
         return F.log((kept + total[f"{name}_given"] * classes / total["classes"]) / total[name])
 
     weight = (log_probability("toxic") - log_probability("ordinary")).cast("float").alias("weight")
-    known = counts.where(F.col("ordinary") + F.col("toxic") >= KNOWN_FROM).select("expression", weight).toPandas()
+    known = counts.where(F.col("ordinary") + F.col("toxic") >= KNOWN_FROM).select("expression", weight).toArrow()
     weights = np.full(1 << WORD_BITS, np.nan, np.float32)
-    weights[known["expression"].to_numpy(int)] = known["weight"].to_numpy()
+    weights[known["expression"].to_numpy()] = known["weight"].to_numpy()
     return weights
 
 
@@ -114,7 +114,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
         for texts in batches:
             yield pd.Series([text_features(hasher, weights.value, text or "") for text in texts], dtype=object)
 
-    held = rows.where(part == 0).select(features("text").alias("features"), "label").limit(CALIBRATION_ROWS).toPandas()
+    held = rows.where(part == 0).select(features("text").alias("features"), "label").limit(CALIBRATION_ROWS).toArrow().to_pandas()
     if held["label"].nunique() == 2:
         curve = fit_curve(np.stack(held["features"]), held["label"].to_numpy(float)).tolist()
     else:
