@@ -36,7 +36,7 @@ BANDS = BUCKETS // BAND_REGISTERS
 CHANCE = 0.3 / (1 << MANTISSA_BITS)
 # An estimate from 256 registers is off by this much in fewer than one in a million cases.
 ESTIMATE_MARGIN = 0.12
-BLOCK = 512  # members of a band group compared at a time
+BLOCK_SHINGLES = 250_000  # about so many shingles of a band group's members are compared at a time
 
 _REST = np.uint64((1 << (64 - BUCKET_BITS)) - 1)
 _STARTS = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(64 - BUCKET_BITS)
@@ -132,17 +132,19 @@ def _full_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     return found.mapInPandas(full, f"id {rows.schema['id'].dataType.simpleString()}, shingles binary")
 
 
+def similar_sets(one: bytes, other: bytes, percent: int) -> bool:
+    """Whether two packed sets of hashes have a Jaccard similarity of ``percent`` / 100 or more."""
+    left, right = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+    shared = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
 def _confirmed(pairs: DataFrame, full_sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        found = []
-        for one, other in zip(left, right, strict=True):
-            one, other = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-            shared = len(np.intersect1d(one, other, assume_unique=True))
-            found.append(100 * shared >= percent * (len(one) + len(other) - shared))
-        return pd.Series(found, dtype=bool)
+        return pd.Series([similar_sets(*pair, percent) for pair in zip(left, right, strict=True)], dtype=bool)
 
     left = full_sets.select(F.col("id").alias("a"), F.col("shingles").alias("set_of_a"))
     right = full_sets.select(F.col("id").alias("b"), F.col("shingles").alias("set_of_b"))
@@ -166,39 +168,49 @@ def _central_pairs(members: DataFrame, sets: DataFrame, least: float) -> tuple[D
     return centres, near.select("a", "b")
 
 
-def _outside_pairs(members: DataFrame, centres: DataFrame, sets: DataFrame, known: DataFrame, least: float) -> DataFrame:
-    """Pairs that may be similar enough, of a member outside of its band group's largest component
-    with the members of other components."""
+def _outside_links(
+    members: DataFrame, centres: DataFrame, sets: DataFrame, full_sets: DataFrame, known: DataFrame, percent: int
+) -> DataFrame:
+    """Links (a, b) of members outside of their band group's largest component with members of
+    other components: one for each two components that a block holds is enough to join them."""
     known = known.withColumnRenamed("component", "label")
     rest = members.join(centres, "band").where("id != centre").select("band", "id").join(known, "id", "left")
-    rest = rest.withColumn("label", F.coalesce("label", "id"))
-    parts = rest.groupBy("band", "label").agg(F.count("*").alias("n"))
+    rest = rest.withColumn("label", F.coalesce("label", "id")).join(sets.select("id", "n_shingles", "registers"), "id")
+    parts = rest.groupBy("band", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
     mixed_groups = parts.groupBy("band").agg(
-        F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("labels")
+        F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("shingles").alias("size"), F.count("*").alias("labels")
     )
-    rest = rest.join(mixed_groups.where("labels > 1").drop("labels"), "band").join(sets.select("id", "registers"), "id")
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK)).alias("block")
+    rest = rest.join(mixed_groups.where("labels > 1").drop("labels"), "band").join(full_sets, "id")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_SHINGLES)).alias("block")
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
-        member = F.collect_list(F.struct("id", "label", "registers")).alias(name)
+        member = F.collect_list(F.struct("id", "label", "registers", "shingles")).alias(name)
         return rows.groupBy("band", block).agg(member).drop("block")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            links = []
             for band, outside, others in zip(batch["band"], batch["outside"], batch["others"], strict=True):
-                ids, labels, sketches = zip(*((m["id"], m["label"], m["registers"]) for m in others), strict=True)
-                ids, labels, sketches = np.array(ids), np.array(labels), _matrix(sketches)
+                labels = np.array([other["label"] for other in others])
+                sketches = _matrix([other["registers"] for other in others])
                 keys = bands(sketches)
                 for member in outside:
                     own = _matrix([member["registers"]])
-                    near = (labels != member["label"]) & (estimates(sketches, own) >= least)
-                    # A pair that shares several bands is passed on in the first of them.
-                    near[near] = keys[near, (keys[near] == bands(own)).argmax(axis=1)] == band
-                    yield pd.DataFrame({"a": member["id"], "b": ids[near]})
+                    likeness = estimates(sketches, own)
+                    near = np.flatnonzero((labels != member["label"]) & (likeness >= percent / 100 - ESTIMATE_MARGIN))
+                    # A pair that shares several bands is looked at in the first of them.
+                    near = near[keys[near, (keys[near] == bands(own)).argmax(axis=1)] == band]
+                    joined = set()
+                    for at in near[np.argsort(-likeness[near])]:
+                        if labels[at] not in joined and similar_sets(member["shingles"], others[at]["shingles"], percent):
+                            joined.add(labels[at])
+                            links.append((member["id"], others[at]["id"]))
+            if links:
+                yield pd.DataFrame(links, columns=["a", "b"])
 
     kind = sets.schema["id"].dataType.simpleString()
     both = packed(rest.where("label != main"), "outside").join(packed(rest, "others"), "band")
-    return both.mapInPandas(compared, f"a {kind}, b {kind}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return both.mapInPandas(compared, f"a {kind}, b {kind}")
 
 
 def near_duplicates(
@@ -217,18 +229,20 @@ def near_duplicates(
     sketches = stored(sketch_documents(rows, words), "sketches")
     filled = sketches.where("n_shingles > 0")
     sets = stored(
-        filled.groupBy("set_a", "set_b").agg(F.min("id").alias("id"), F.min_by("registers", "id").alias("registers")), "sets"
+        filled.groupBy("set_a", "set_b").agg(
+            F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.min_by("registers", "id").alias("registers")
+        ),
+        "sets",
     )
     in_bands = _band_rows(sets)
     groups = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(in_bands.join(groups, "band"), "band-members")
     full_sets = stored(_full_sets(rows, members.select("id").distinct(), words).dropDuplicates(["id"]), "full-sets")
 
-    least = percent / 100 - ESTIMATE_MARGIN
-    centres, pairs = _central_pairs(members, sets, least)
+    centres, pairs = _central_pairs(members, sets, percent / 100 - ESTIMATE_MARGIN)
     links = stored(_confirmed(pairs, full_sets, percent), "links")
     known = stored(connected_components(links), "components")
-    more = stored(_confirmed(_outside_pairs(members, centres, sets, known, least), full_sets, percent), "links")
+    more = stored(_outside_links(members, centres, sets, full_sets, known, percent), "links")
     if more.head(1):
         known = stored(connected_components(links.union(more)), "components")
 
