@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from feedmetrics.llm.shared import stored
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every higher id has one link only, and the lower end of none is the higher one of another."""
+    ends = edges.select(F.col("high").alias("node"), F.lit(1).alias("up")).union(edges.select("low", F.lit(0)))
+    return ends.groupBy("node").agg(F.sum("up").alias("ups"), F.min("up").alias("least")).where("ups > least").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (columns a and b); a component is named by its
     smallest id.
@@ -19,14 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     are ignored.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
-    edges, before = stored(edges, "links"), None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
-        if state == before:
-            return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(
-                edges.select("low", "low").distinct()
-            )
-        before = state
+    edges = stored(edges, "links")
+    while not _are_stars(edges):
         # Larger neighbours of each node go to its smallest neighbour, or to itself.
         both = edges.select(F.col("high").alias("node"), F.col("low").alias("other")).union(edges.select("low", "high"))
         least = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
@@ -36,3 +36,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         least = edges.groupBy("high").agg(F.min("low").alias("least"))
         hung = edges.join(least, "high").where("low != least").select(F.col("low").alias("high"), F.col("least").alias("low"))
         edges = stored(hung.union(least.select("high", "least")).distinct(), "links")
+    return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).union(edges.select("low", "low").distinct())

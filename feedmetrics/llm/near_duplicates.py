@@ -171,16 +171,18 @@ def _central_pairs(members: DataFrame, sets: DataFrame, least: float) -> tuple[D
 def _outside_links(
     members: DataFrame, centres: DataFrame, sets: DataFrame, full_sets: DataFrame, known: DataFrame, percent: int
 ) -> DataFrame:
-    """Links (a, b) of members outside of their band group's largest component with members of
-    other components: one for each two components that a block holds is enough to join them."""
-    known = known.withColumnRenamed("component", "label")
-    rest = members.join(centres, "band").where("id != centre").select("band", "id").join(known, "id", "left")
-    rest = rest.withColumn("label", F.coalesce("label", "id")).join(sets.select("id", "n_shingles", "registers"), "id")
+    """Links (a, b) between components, found by comparing members outside of their band group's
+    largest component with those of others. One link for each two components of a block is
+    enough; a set that is linked with nothing yet is a component of its own."""
+    label = F.coalesce("component", "id").alias("label")
+    rest = members.join(centres, "band").where("id != centre").join(known, "id", "left").select("band", "id", label)
+    rest = stored(rest.join(sets.select("id", "n_shingles"), "id"), "band-rest")
     parts = rest.groupBy("band", "label").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
     mixed_groups = parts.groupBy("band").agg(
         F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("shingles").alias("size"), F.count("*").alias("labels")
     )
-    rest = rest.join(mixed_groups.where("labels > 1").drop("labels"), "band").join(full_sets, "id")
+    rest = rest.join(mixed_groups.where("labels > 1").drop("labels"), "band")
+    rest = rest.join(sets.select("id", "registers"), "id").join(full_sets, "id")
     block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_SHINGLES)).alias("block")
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -204,7 +206,7 @@ def _outside_links(
                     for at in near[np.argsort(-likeness[near])]:
                         if labels[at] not in joined and similar_sets(member["shingles"], others[at]["shingles"], percent):
                             joined.add(labels[at])
-                            links.append((member["id"], others[at]["id"]))
+                            links.append((member["label"], labels[at]))
             if links:
                 yield pd.DataFrame(links, columns=["a", "b"])
 
@@ -240,13 +242,12 @@ def near_duplicates(
     full_sets = stored(_full_sets(rows, members.select("id").distinct(), words).dropDuplicates(["id"]), "full-sets")
 
     centres, pairs = _central_pairs(members, sets, percent / 100 - ESTIMATE_MARGIN)
-    links = stored(_confirmed(pairs, full_sets, percent), "links")
-    known = stored(connected_components(links), "components")
-    more = stored(_outside_links(members, centres, sets, full_sets, known, percent), "links")
-    if more.head(1):
-        known = stored(connected_components(links.union(more)), "components")
+    known = stored(connected_components(_confirmed(pairs, full_sets, percent)), "components")
+    joined = connected_components(_outside_links(members, centres, sets, full_sets, known, percent))
 
     named = sets.select("set_a", "set_b", F.col("id").alias("first")).join(known.withColumnRenamed("id", "first"), "first", "left")
-    named = named.select("set_a", "set_b", F.coalesce("component", "first").alias("component"))
+    named = named.select("set_a", "set_b", F.coalesce("component", "first").alias("part"))
+    named = named.join(joined.withColumnRenamed("id", "part"), "part", "left")
+    named = named.select("set_a", "set_b", F.coalesce("component", "part").alias("component"))
     linked = filled.join(named, ["set_a", "set_b"]).select("id", "n_shingles", "component")
     return linked.union(sketches.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component")))
