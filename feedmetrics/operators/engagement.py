@@ -21,6 +21,7 @@ from feedmetrics.functions.columns import (
     timestamp_literal,
     utc_day,
 )
+from feedmetrics.functions.payloads import parse_payloads
 from feedmetrics.functions.schemas import MESSAGE_ID, POST_COLUMNS, post_payload_schema
 from feedmetrics.operators.messages import distinct_messages
 
@@ -49,15 +50,9 @@ def parse_post_payloads(
     parse_fields = list(wanted)
     if langs is not None and "lang" not in parse_fields:
         parse_fields.append("lang")
-    post = F.from_json(F.col("value").cast("string"), post_payload_schema(parse_fields))
-    if langs is None:
-        parsed = envelopes.select(*keep, post.alias("post")).select(*keep, "post.*")
-    else:
-        # The payload is parsed inside a one-row generator so that the language
-        # filter stays above the parse. Over a plain projection the optimizer
-        # pushes the filter below it with its own copy of the JSON parse, and
-        # every kept payload, the bulk of the largest table, is tokenised twice.
-        parsed = envelopes.select(*keep, F.inline(F.array(post))).where(F.col("lang").isin(list(langs)))
+    parsed = parse_payloads(envelopes, post_payload_schema(parse_fields), keep)
+    if langs is not None:
+        parsed = parsed.where(F.col("lang").isin(list(langs)))
     columns: list[Column] = []
     for name in wanted:
         if name == "event_date":

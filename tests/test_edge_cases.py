@@ -23,7 +23,7 @@ from feedmetrics.functions.columns import (
 )
 from feedmetrics.functions.schemas import ENVELOPE_SCHEMA
 from feedmetrics.operators import engagement as eng
-from feedmetrics.operators import posts, retail, text
+from feedmetrics.operators import postal, posts, retail, text
 
 NOW = "2024-03-20T10:00:00Z"
 
@@ -92,6 +92,30 @@ def test_malformed_payloads_yield_no_post_but_flatten_keeps_them(spark):
     assert eng.flatten_posts(frame).count() == len(payloads)
 
 
+def test_only_whole_json_objects_with_typed_fields_are_read(spark):
+    payloads = {  # corrupted on purpose
+        '{"id": true, "lang": "en", "text": {"a": 1}, "name": [1], "City": "true", "State": "{x"}': (None, "en", None, None, "true", "{x"),
+        '{"id": 1.25, "lang": "fr", "text": "[a] b", "name": false}': ("1.25", "fr", "[a] b", None, None, None),
+        "{'id': '1', 'lang': 'en'}": None,
+        '{"id": "1", "lang": "en"} junk': None,
+        '{"id": "1", "lang": "en"}{"id": "2", "lang": "en"}': None,
+        '{"id": "1", "lang": "en"},{"id": "2", "lang": "en"}': None,
+        '{"id": "1", "lang": "en", "retweetCount": NaN}': None,
+        '[{"id": "1", "lang": "en"}]': None,
+    }
+    fields = ("id", "lang", "text", "name", "City", "State")
+    frame = envelopes(spark, list(payloads))
+    wanted = [found for found in payloads.values() if found]
+    assert sorted(map(tuple, eng.parse_posts(frame, fields).collect()), key=lambda r: r[1]) == wanted
+    assert eng.parse_posts(frame, fields, langs=None).where("lang IS NULL").count() == len(payloads) - len(wanted)
+
+
+def test_postal_payloads_are_read_strictly(spark):
+    payloads = ["{'Zipcode': 1}", '{"Zipcode": 2} {"Zipcode": 3}', '{"Zipcode": "02134", "City": "A"}', '{"Zipcode": 4, "City": true}']
+    rows = postal.parse_postal(envelopes(spark, payloads)).orderBy("offset").select("Zipcode", "City").collect()
+    assert [tuple(r) for r in rows] == [(None, None), (None, None), (None, "A"), (4, None)]
+
+
 def test_replayed_messages_count_once_but_same_id_twice_counts_twice(spark):
     payload = post("a", "09:00:00", "en", 1)
     rows = [
