@@ -19,12 +19,12 @@ from feedmetrics.streaming import postal as stream_postal
 from feedmetrics.streaming.sinks import IdleMarkerListener, read_status
 
 
-def land_messages(spark, cluster: TopicCluster, chunk: str, posts, start_offset: int = 0, topic="feed-posts"):
+def land_messages(spark, cluster: TopicCluster, chunk: str, posts, start_offset: int = 0, topic="feed-posts", day: int = 1):
     """Write made-up post messages as one chunk of a folder topic."""
     rows = []
     for i, (time, lang, retweets) in enumerate(posts):
         payload = json.dumps({"event_date": time, "id": f"p{start_offset + i}", "lang": lang, "retweetCount": retweets})
-        rows.append((topic, 0, start_offset + i, None, payload, dt.datetime(2024, 3, 1, 9, 30) + dt.timedelta(seconds=i)))
+        rows.append((topic, 0, start_offset + i, None, payload, dt.datetime(2024, 3, day, 9, 30) + dt.timedelta(seconds=i)))
     spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{cluster.topic_path(topic)}/{chunk}")
 
 
@@ -68,6 +68,19 @@ def test_per_batch_mode_splits_a_bucket_and_event_time_mode_keeps_it_whole(spark
     assert read_kpis(spark, f"{workdir}/whole") == [("2024-03-01", "09:00 - 09:15", 3, 1, 33.33)]
 
 
+def test_an_impossible_date_closes_no_bucket(spark, workdir):
+    cluster = TopicCluster(f"{workdir}/cluster")
+    land_messages(spark, cluster, "c0", [("2099-01-01T00:00:00Z", "en", 1), ("2024-03-01T09:01:00Z", "en", 1)])
+    land_messages(spark, cluster, "c1", [("2024-03-01T09:02:00Z", "en", 0)], start_offset=2)
+    for n in range(2):
+        land_messages(spark, cluster, f"c{2 + n}", [("2024-03-10T09:00:00Z", "de", 0)], start_offset=3 + n, day=10)
+    stream_eng.start_engagement_stream(
+        spark, cluster.brokers, f"{workdir}/kpi", f"{workdir}/checkpoint", available_now=True, max_per_trigger=1
+    ).awaitTermination()
+    assert read_kpis(spark, f"{workdir}/kpi") == [("2024-03-01", "09:00 - 09:15", 2, 1, 50.0)]
+    assert read_kpis(spark, f"{workdir}/kpi-future-dated") == [("2024-03-02", "09:30 - 09:45", 1, 1, 100.0)]
+
+
 def test_idle_marker_once_and_not_for_filtered_messages(spark, workdir):
     empty = TopicCluster(f"{workdir}/empty")
     for run in range(2):
