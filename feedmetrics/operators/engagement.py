@@ -236,7 +236,10 @@ def order_report(figures: DataFrame) -> DataFrame:
     window and broadcast. Within a label, days are ranked in a window partitioned
     by label, so no task ever receives the whole report.
     """
-    label_sizes = figures.groupBy("quarter_hour").agg(F.count(F.lit(1)).alias("_n"))
+    # Counting over both totals (never NULL) makes this branch need the same columns as the other,
+    # so that the figures are computed once and their shuffle is reused.
+    rows = F.count_if(F.col("post_count") + F.col("reposted_count") >= 0)
+    label_sizes = figures.groupBy("quarter_hour").agg(rows.alias("_n"))
     ordered_labels = Window.orderBy(F.col("quarter_hour").asc_nulls_first())
     label_offsets = label_sizes.select(
         "quarter_hour",

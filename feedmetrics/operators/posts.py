@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.columns import hashtag_tokens, raw_space_split, whitespace_tokens_lower
+from feedmetrics.functions.columns import hashtag_tokens, raw_space_split, utc_day, whitespace_tokens_lower
 
 DEFAULT_TERMS: tuple[str, ...] = ("#big_data", "#spark")
 
@@ -145,3 +145,22 @@ def hashtag_top_k(feed: DataFrame, k: int = 10) -> DataFrame:
     ranking = Window.partitionBy("lang").orderBy(F.col("tag_count").desc(), F.col("hashtag").asc())
     ranked = counts.withColumn("rank", F.row_number().over(ranking))
     return ranked.where(F.col("rank") <= k).select("lang", "rank", "hashtag", "tag_count")
+
+
+def hashtag_trends(feed: DataFrame, k: int = 10) -> DataFrame:
+    """The k hashtags rising most per language and UTC day, against the seven days before.
+
+    ``rise`` is the day's count less the daily average of the week before, in which missing days
+    count 0. A post delivered twice counts once. Ties break by hashtag in code point order. Only
+    daily counts reach the windows: one row per hashtag and day, however frequent it is.
+    """
+    day = F.to_date(utc_day("created_at")).alias("day")
+    once = feed.where(F.col("lang").isNotNull()).select("post_id", "lang", day, hashtag_tokens("text").alias("tags"))
+    tags = once.distinct().select("lang", "day", F.explode("tags").alias("hashtag"))
+    counts = tags.groupBy("lang", "day", "hashtag").agg(F.count(F.lit(1)).alias("tag_count"))
+    week = Window.partitionBy("lang", "hashtag").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    trends = counts.withColumn("week_before", F.coalesce(F.sum("tag_count").over(week), F.lit(0)))
+    ranking = Window.partitionBy("lang", "day").orderBy((7 * F.col("tag_count") - F.col("week_before")).desc(), "hashtag")
+    ranked = trends.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
+    rise = (F.col("tag_count") - F.col("week_before") / 7).alias("rise")
+    return ranked.select("lang", "day", "rank", "hashtag", "tag_count", "week_before", rise)

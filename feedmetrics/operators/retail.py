@@ -104,3 +104,21 @@ def full_packs(lines: DataFrame, pack_size: int = 12) -> DataFrame:
     """
     quantity = lenient_int("Quantity")
     return lines.select(quantity.alias("quantity"), integer_divide(quantity, pack_size).alias("full_packs"))
+
+
+def retail_stock_check(lines: DataFrame, stock_items: DataFrame, now=None) -> DataFrame:
+    """Enriched lines with their stock code as text, whether the item list has it, and the item's
+    name and category.
+
+    Codes match exactly, case and spaces included. A NULL code gives NULL in all four columns.
+    """
+    enriched = retail_enrich(lines.withColumn("stock_text", F.col("StockCode")), now, keep=["stock_text"])
+    items = stock_items.select("stock_code", "item_name", "category")
+    checked = enriched.join(items, F.col("stock_text") == F.col("stock_code"), "left")
+    known = F.when(F.col("stock_text").isNotNull(), F.col("stock_code").isNotNull()).alias("known_code")
+    return checked.select(*enriched.columns, known, "item_name", "category")
+
+
+def unknown_codes(checked: DataFrame) -> DataFrame:
+    """Stock codes that the item list lacks, with their number of lines."""
+    return checked.where("NOT known_code").groupBy("stock_text").agg(F.count(F.lit(1)).alias("line_count"))

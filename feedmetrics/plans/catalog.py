@@ -178,6 +178,11 @@ def limit_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     return _feed(spark, tables_dir).limit(n)
 
 
+def hashtag_trends(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k hashtags of each language and day that rose most against the week before."""
+    return posts.hashtag_trends(_feed(spark, tables_dir), k)
+
+
 # ---------------------------------------------------------------------- retail
 
 
@@ -239,6 +244,12 @@ def join_full_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def order_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Value of ordered goods per month and category, with subtotals and a grand total."""
+    names = ("order_lines", "shop_orders", "products")
+    return orders.order_value_report(*(read_table(spark, tables_dir, name) for name in names))
+
+
 def lenient_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-line ids and quantity read as integers, NULL for anything else."""
     return orders.lenient_line_numbers(read_table(spark, tables_dir, "order_lines"))

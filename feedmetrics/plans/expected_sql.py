@@ -237,6 +237,25 @@ ranked AS (
 )
 SELECT * FROM ranked WHERE rank <= 10"""
 
+HASHTAG_TRENDS_SQL = """WITH once AS (
+  SELECT DISTINCT ON (post_id) lang, CAST(strftime(created_at, '%Y-%m-%d') AS DATE) AS day, text
+  FROM feed_posts WHERE lang IS NOT NULL
+),
+tokens AS (SELECT lang, day, unnest(string_split(text, ' ')) AS hashtag FROM once),
+counts AS (
+  SELECT lang, day, hashtag, count(*) AS tag_count FROM tokens WHERE starts_with(hashtag, '#') GROUP BY ALL
+),
+trends AS (
+  SELECT now.lang, now.day, now.hashtag, now.tag_count, CAST(coalesce(sum(old.tag_count), 0) AS BIGINT) AS week_before
+  FROM counts now LEFT JOIN counts old ON old.lang = now.lang AND old.hashtag = now.hashtag
+    AND now.day - old.day BETWEEN 1 AND 7
+  GROUP BY ALL
+)
+SELECT lang, day,
+       CAST(row_number() OVER (PARTITION BY lang, day ORDER BY 7 * tag_count - week_before DESC, hashtag) AS INTEGER) AS rank,
+       hashtag, tag_count, week_before, tag_count - week_before / 7 AS rise
+FROM trends QUALIFY rank <= 10"""
+
 # ---------------------------------------------------------------------- retail
 
 _INT = "TRY_CAST(trunc(TRY_CAST(trim({c}) AS DECIMAL(38, 18))) AS INTEGER)"
@@ -302,6 +321,16 @@ JOIN_THREE_WAY_SQL = f"""SELECT l.line_orderid, l.linenumber, l.productid AS lin
 FROM ({_LINES}) l JOIN ({_ORDERS}) o ON l.line_orderid = o.order_orderid
 JOIN products p ON l.productid = p.productid"""
 
+ORDER_VALUE_REPORT_SQL = f"""WITH joined AS (
+  SELECT substr(o.orderdate, 1, 7) AS month, p.category,
+         {_DBL.format(c='l.quantity')} * {_DBL.format(c='p.listprice')} AS value
+  FROM (SELECT DISTINCT * FROM order_lines) l JOIN (SELECT DISTINCT * FROM shop_orders) o USING (orderid)
+  JOIN (SELECT DISTINCT * FROM products) p USING (productid)
+)
+SELECT ['month and category', 'month', 'category', 'all'][1 + GROUPING(month, category)] AS level, month, category,
+       count(*) AS line_count, sum(value) AS order_value
+FROM joined GROUP BY CUBE (month, category)"""
+
 LENIENT_CAST_SQL = f"""SELECT {_INT.format(c='orderid')} AS orderid, {_INT.format(c='productid')} AS productid,
        {_INT.format(c='quantity')} AS quantity FROM order_lines"""
 

@@ -22,24 +22,35 @@ from feedmetrics.sources.files import read_csv_text, read_text_lines, read_tsv_t
 _FILE_DAY = r"(\d{4}-\d{2}-\d{2})\.csv$"
 
 
-def retail_lines_with_day(spark: SparkSession, input_folder: str) -> DataFrame:
+def retail_lines_with_day(spark: SparkSession, input_folder: str, multi_line: bool = False) -> DataFrame:
     """Every daily retail CSV file of a folder, all fields text, with the file's day."""
-    lines = read_csv_text(spark, f"{input_folder.rstrip('/')}/*.csv")
+    lines = read_csv_text(spark, f"{input_folder.rstrip('/')}/*.csv", multi_line=multi_line)
     return lines.withColumn("file_day", F.regexp_extract(F.col("_metadata.file_name"), _FILE_DAY, 1))
 
 
-def run_retail_batch_job(spark: SparkSession, input_folder: str, output_folder: str, now=None) -> None:
+def run_retail_batch_job(
+    spark: SparkSession, input_folder: str, output_folder: str, now=None, multi_line: bool = False
+) -> None:
     """Enrich every daily retail line and write the lines as a Parquet table partitioned by file day.
 
     Each input file holds one day, and a task reads splits of one file (or a few
     small files), so each task writes into one or a few day partitions: no
-    shuffle is needed to keep the number of output files in check.
+    shuffle is needed to keep the number of output files in check. ``multi_line`` reads quoted
+    line breaks as part of a field, at the price of one task per file.
     """
-    lines = retail_lines_with_day(spark, input_folder)
+    lines = retail_lines_with_day(spark, input_folder, multi_line)
     enriched = retail.retail_enrich(lines, now, keep=["file_day"])
     write_table(enriched, output_folder, partition_by=["file_day"])
 
 
+def run_stock_check_job(
+    spark: SparkSession, lines: DataFrame, stock_items: DataFrame, output_folder: str, report_folder: str, now=None
+) -> None:
+    """Write the checked retail lines as a table, and a report of the codes that the item list lacks."""
+    write_table(retail.retail_stock_check(lines, stock_items, now), output_folder)
+    write_table(retail.unknown_codes(read_table_folder(spark, output_folder)), report_folder)
+
+
 RETAIL_JOB_SCHEMA = T.StructType(
     [
         T.StructField("client_id", T.StringType()),

@@ -24,6 +24,7 @@ from feedmetrics.functions.columns import (
 from feedmetrics.functions.schemas import ENVELOPE_SCHEMA
 from feedmetrics.operators import engagement as eng
 from feedmetrics.operators import postal, posts, retail, text
+from feedmetrics.plans import jobs
 
 NOW = "2024-03-20T10:00:00Z"
 
@@ -179,6 +180,32 @@ def test_discounts(spark, quantity, price, total, flat, net, tier):
     assert row.StockCode is None and row.order_key == "C500123|12345.0" and row.constant_value == 50
 
 
+def test_stock_check_matches_codes_exactly(spark, tmp_path):
+    columns = ["_c0", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "Country"]
+    codes = ["10051A", "10051a", "10051a", "POST", None]
+    lines = spark.createDataFrame([("1", "2", c, "D", "1", "", "1", "France") for c in codes], ", ".join(f"{c} string" for c in columns))
+    items = spark.createDataFrame([("10051A", "LAMP", None), ("POST", None, "service")], "stock_code string, item_name string, category string")
+    jobs.run_stock_check_job(spark, lines, items, f"{tmp_path}/lines", f"{tmp_path}/unknown", NOW)
+    checked = spark.read.parquet(f"{tmp_path}/lines")
+    assert checked.columns[:-4] == retail.retail_enrich(lines, NOW).columns
+    rows = [tuple(r) for r in checked.select("stock_text", "known_code", "item_name", "category").collect()]
+    assert sorted(rows, key=str) == sorted(
+        [("10051A", True, "LAMP", None), ("POST", True, None, "service"), (None, None, None, None)]
+        + [("10051a", False, None, None)] * 2,
+        key=str,
+    )
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/unknown").collect()] == [("10051a", 2)]
+
+
+def test_quoted_line_breaks_stay_within_a_retail_line(spark, tmp_path):
+    (tmp_path / "2023-01-02.csv").write_text(
+        ',InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,Country\n1,2,3,"A\nB",1,x,2.50,France\n'
+    )
+    jobs.run_retail_batch_job(spark, str(tmp_path), f"{tmp_path}/out", NOW, multi_line=True)
+    rows = jobs.read_retail_job_output(spark, f"{tmp_path}/out").select("Description", "line_total").collect()
+    assert [tuple(r) for r in rows] == [("A\nB", 2.5)]
+
+
 def test_lenient_int(spark):
     values = ["12345.0", " 6", "0100234", "C500123", "10051A", "", None, "99999999999", "-2.7", "POST"]
     frame = spark.createDataFrame([(v,) for v in values], "v string")

@@ -51,7 +51,10 @@ def test_top_k_ranks_with_a_group_limit(spark):
 
 def test_payloads_are_parsed_once(spark):
     physical = plan_text(catalog.engagement_by_quarter_hour(spark, TABLES, "2024-03-15T00:00:00Z"))
-    assert physical.count("from_json(") == 1, physical
+    # Besides the payload's parse, only type checks of text that looks like another JSON type.
+    type_checks = physical.count("VariantType,true), (allow")
+    assert physical.count("from_json(ArrayType(") == 1, physical
+    assert physical.count("from_json(") == 1 + type_checks, physical
 
 
 # Jobs whose single-partition step handles a bounded row count: the global count

@@ -41,6 +41,8 @@ CASES = {
     "hashtags_with_prefix": sql.HASHTAGS_WITH_PREFIX_SQL,
     "hashtag_window_counts": sql.HASHTAG_WINDOW_COUNTS_SQL,
     "hashtag_top_k": sql.HASHTAG_TOP_K_SQL,
+    "hashtag_trends": sql.HASHTAG_TRENDS_SQL,
+    "order_value_report": sql.ORDER_VALUE_REPORT_SQL,
     "retail_identifiers": sql.RETAIL_IDENTIFIERS_SQL,
     "retail_enrich": sql.RETAIL_ENRICH_SQL,
     "retail_undiscounted": sql.RETAIL_UNDISCOUNTED_SQL,
