@@ -72,17 +72,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: counts and a digest of the known forms, and all spans."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     find = secrets.fit_secret_finder(secrets.sample_tokens(documents))
     found = documents.select("doc_id", find(F.col("text")).alias("spans"))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
-    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     known = F.filter("spans", lambda s: s.kind != secrets.RANDOM)
     return found.select(
-        "doc_id", count("assign"), count("access"), count("hex"),
-        F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        "doc_id", _count_of("assign"), _count_of("access"), _count_of("hex"),
+        F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"),
     )
 
 
