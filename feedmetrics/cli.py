@@ -35,6 +35,12 @@ REPORTS = sorted(
 )
 
 
+def _add_connection(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--brokers", required=True)
+    parser.add_argument("--security-protocol")
+    parser.add_argument("--kerberos-service-name")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feedmetrics", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -52,7 +58,8 @@ def _parser() -> argparse.ArgumentParser:
         ("engagement-per-batch", "each micro-batch's partial figures"),
     ):
         stream = sub.add_parser(name, help=help_text)
-        stream.add_argument("--brokers", required=True)
+        _add_connection(stream)
+        stream.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
         stream.add_argument("--topics", nargs="+", default=list(stream_eng.POST_TOPICS))
         stream.add_argument("--output", required=True)
         stream.add_argument("--checkpoint", required=True)
@@ -60,11 +67,10 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--trigger-seconds", type=int, default=600)
         if name == "engagement-per-batch":
             stream.add_argument("--kpi-table", help="also merge each batch's partials into this KPI table")
-        stream.add_argument("--security-protocol")
-        stream.add_argument("--kerberos-service-name")
 
     postal = sub.add_parser("postal-consumer", help="parse and show the postal topic every 15 seconds")
-    postal.add_argument("--brokers", required=True)
+    _add_connection(postal)
+    postal.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
     postal.add_argument("--topic", default=stream_postal.POSTAL_TOPIC)
     postal.add_argument("--output", required=True)
     postal.add_argument("--checkpoint", required=True)
@@ -72,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
 
     relay = sub.add_parser("feed-relay", help="archive and publish landed feed posts that mention tracked terms")
     relay.add_argument("--landing", required=True)
-    relay.add_argument("--brokers", required=True)
+    _add_connection(relay)
     relay.add_argument("--topic", default="feed-relay")
     relay.add_argument("--archive-prefix", required=True)
     relay.add_argument("--checkpoint", required=True)
@@ -85,13 +91,18 @@ def _parser() -> argparse.ArgumentParser:
     accounts.add_argument("--user")
     accounts.add_argument("--password")
     accounts.add_argument("--driver")
-    accounts.add_argument("--brokers", required=True)
+    accounts.add_argument("--partition-column", help="numeric column to read the table by, in parallel slices")
+    accounts.add_argument("--lower-bound", type=int)
+    accounts.add_argument("--upper-bound", type=int)
+    accounts.add_argument("--slices", type=int)
+    _add_connection(accounts)
     accounts.add_argument("--topic", default="db-accounts")
 
     retail = sub.add_parser("retail-job", help="enrich daily retail CSV files into a table partitioned by day")
     retail.add_argument("--input", required=True)
     retail.add_argument("--output", required=True)
     retail.add_argument("--now")
+    retail.add_argument("--multi-line", action="store_true", help="fields may hold quoted line breaks")
 
     orders = sub.add_parser("orders-job", help="join tab-separated order exports into one table")
     orders.add_argument("--order-lines", required=True)
@@ -100,7 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     orders.add_argument("--output", required=True)
 
     inspect_topic = sub.add_parser("topic-inspect", help="list the messages of a topic and report how many there are")
-    inspect_topic.add_argument("--brokers", required=True)
+    _add_connection(inspect_topic)
     inspect_topic.add_argument("--topic", default="feed-posts")
     inspect_topic.add_argument("--rows", type=int, default=20)
 
@@ -113,8 +124,8 @@ def _parser() -> argparse.ArgumentParser:
 def _cluster(args) -> TopicCluster:
     return TopicCluster(
         args.brokers,
-        security_protocol=getattr(args, "security_protocol", None),
-        kerberos_service_name=getattr(args, "kerberos_service_name", None),
+        security_protocol=args.security_protocol,
+        kerberos_service_name=args.kerberos_service_name,
     )
 
 
@@ -132,27 +143,33 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
     elif args.command == "engagement-stream":
         stream_eng.start_engagement_stream(
             spark, args.brokers, args.output, args.checkpoint, args.status, args.topics,
-            trigger_seconds=args.trigger_seconds, cluster=_cluster(args),
+            trigger_seconds=args.trigger_seconds, cluster=_cluster(args), starting=args.starting,
         ).awaitTermination()
     elif args.command == "engagement-per-batch":
         stream_eng.start_engagement_per_batch(
             spark, args.brokers, args.output, args.checkpoint, args.status, args.topics,
             trigger_seconds=args.trigger_seconds, cluster=_cluster(args), kpi_folder=args.kpi_table,
+            starting=args.starting,
         ).awaitTermination()
     elif args.command == "postal-consumer":
         stream_postal.start_postal_consumer(
-            spark, args.brokers, args.output, args.checkpoint, args.topic, trigger_seconds=args.trigger_seconds
+            spark, args.brokers, args.output, args.checkpoint, args.topic, trigger_seconds=args.trigger_seconds,
+            cluster=_cluster(args), starting=args.starting,
         ).awaitTermination()
     elif args.command == "feed-relay":
         stream_feed.start_feed_relay(
             spark, args.landing, args.brokers, args.archive_prefix, args.checkpoint, args.terms, args.topic,
-            args.payload,
+            args.payload, cluster=_cluster(args),
         ).awaitTermination()
     elif args.command == "table-to-topic":
         props = {k: v for k, v in (("user", args.user), ("password", args.password), ("driver", args.driver)) if v}
-        publishing.publish_table_rows(spark, args.url, args.table, _cluster(args), args.topic, properties=props)
+        publishing.publish_table_rows(
+            spark, args.url, args.table, _cluster(args), args.topic, properties=props,
+            partition_column=args.partition_column, lower_bound=args.lower_bound, upper_bound=args.upper_bound,
+            num_partitions=args.slices,
+        )
     elif args.command == "retail-job":
-        jobs.run_retail_batch_job(spark, args.input, args.output, args.now)
+        jobs.run_retail_batch_job(spark, args.input, args.output, args.now, args.multi_line)
     elif args.command == "orders-job":
         jobs.run_order_lines_job(spark, args.order_lines, args.orders, args.products, args.output)
     elif args.command == "topic-inspect":

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedmetrics.functions.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from feedmetrics.functions.columns import utc_day
+from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
 from feedmetrics.operators import engagement, orders, retail, text
 from feedmetrics.operators.messages import unseen_messages
 from feedmetrics.sources.topics import path_exists
@@ -115,47 +116,68 @@ def read_word_counts(spark: SparkSession, output_folder: str) -> DataFrame:
     )
 
 
+_MESSAGE_TABLE_SCHEMA = T.StructType([*ENVELOPE_SCHEMA.fields, T.StructField("arrival_day", T.StringType())])
+
+
 def upsert_messages(spark: SparkSession, incoming: DataFrame, table_folder: str) -> None:
     """Add to a Parquet message table the messages whose (topic, partition, offset) it lacks.
 
-    Running again over the same or an overlapping input adds nothing. New rows
-    are appended as new files, so earlier files are never rewritten.
+    The table is partitioned by UTC arrival day. Copies of a message share its arrival time, so
+    only the days that the input spans are compared. Running again over the same or an
+    overlapping input adds nothing, and earlier files are never rewritten.
     """
     envelopes = incoming.select(*ENVELOPE_COLUMNS)
     if path_exists(spark, table_folder):
-        existing = spark.read.schema(ENVELOPE_SCHEMA).parquet(table_folder)
-        fresh = unseen_messages(envelopes, existing)
+        day = utc_day("timestamp")
+        span = envelopes.agg(F.min(day).alias("first"), F.max(day).alias("last")).first()
+        in_span = F.col("arrival_day").between(F.lit(span["first"]), F.lit(span["last"])) | F.col("arrival_day").isNull()
+        fresh = unseen_messages(envelopes, spark.read.schema(_MESSAGE_TABLE_SCHEMA).parquet(table_folder).where(in_span))
     else:
         fresh = envelopes.distinct()
-    fresh.write.mode("append").parquet(table_folder)
+    fresh.withColumn("arrival_day", utc_day("timestamp")).write.mode("append").partitionBy("arrival_day").parquet(table_folder)
 
 
 def read_message_table(spark: SparkSession, table_folder: str) -> DataFrame:
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(table_folder)
+    return spark.read.schema(_MESSAGE_TABLE_SCHEMA).parquet(table_folder).select(*ENVELOPE_COLUMNS)
 
 
 def upsert_engagement(spark: SparkSession, partials: DataFrame, kpi_folder: str, batch_column: str = "batch_id") -> None:
-    """Store partial figures by batch and rewrite the merged KPI table from all of them.
+    """Store partial figures by day and batch, and merge anew the days that they touch.
 
     ``partials`` holds event_day, quarter_hour, post_count and reposted_count plus
     a batch identifier. A batch's partials replace any earlier write of the same
-    batch (dynamic partition overwrite), so merging the same partial rows again
-    changes nothing. The merged table, one row per bucket, is small (buckets, not
-    posts) and is rewritten whole in ``<kpi_folder>/merged``.
+    batch, so merging the same partial rows again changes nothing. The merged table in
+    ``<kpi_folder>/merged`` has one row per bucket; days without new figures keep their files.
     """
     rows = partials.select(batch_column, *engagement.BUCKET, "post_count", "reposted_count")
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(batch_column)
-        .parquet(f"{kpi_folder}/partials")
-    )
-    stored = spark.read.parquet(f"{kpi_folder}/partials")
-    write_table(engagement.merge_engagement(stored), f"{kpi_folder}/merged")
+    place = [batch_column, "event_day"]
+    written = f"{kpi_folder}/partials"
+    if path_exists(spark, written):
+        # A replayed batch may lack a day that it had before (posts without a time count on the
+        # day of the run). A row without counts then takes the place of that day's figures.
+        batches = rows.select(batch_column).distinct()
+        earlier = spark.read.schema(rows.schema).parquet(written).join(batches, batch_column, "left_semi")
+        gone = earlier.select(*place).distinct().join(rows.select(*place), place, "left_anti")
+        rows = rows.unionByName(gone, allowMissingColumns=True)
+    rows = rows.persist()
+    try:
+        days = [row.event_day for row in rows.select("event_day").distinct().collect()]
+        _replace_partitions(rows, place[::-1], written)
+    finally:
+        rows.unpersist()
+    touched = spark.read.schema(rows.schema).parquet(written).where(F.col("event_day").isin(days))
+    _replace_partitions(engagement.merge_engagement(touched), ["event_day"], f"{kpi_folder}/merged")
+
+
+def _replace_partitions(rows: DataFrame, by: list[str], folder: str) -> None:
+    """Write a partitioned table, replacing only the partitions that ``rows`` holds."""
+    writer = rows.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(folder)
 
 
 def read_engagement_table(spark: SparkSession, kpi_folder: str) -> DataFrame:
-    return spark.read.parquet(f"{kpi_folder}/merged")
+    merged = spark.read.schema(ENGAGEMENT_SCHEMA).parquet(f"{kpi_folder}/merged")
+    return merged.where(F.col("post_count").isNotNull()).select(*ENGAGEMENT_SCHEMA.names)
 
 
 def save_message_table(spark: SparkSession, envelopes: DataFrame, table: str, path: str, buckets: int) -> None:

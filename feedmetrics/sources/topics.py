@@ -18,8 +18,6 @@ from the checks.
 from __future__ import annotations
 
 import datetime as dt
-import time
-import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
@@ -28,7 +26,9 @@ from pyspark.sql import functions as F
 
 from feedmetrics.functions.schemas import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, MESSAGE_ID
 
-_EPOCH_2020 = 1_577_836_800
+# Writes without a batch id are numbered from here, apart from those with one.
+_FIRST_UNNUMBERED = 1 << 29
+_ROWS_PER_TASK = 1 << 33
 _FOLDER_PREFIXES = ("file:", "hdfs:", "s3a:", "s3:", "gs:", "abfs:", "abfss:", "wasb:", "dbfs:", "/")
 
 
@@ -92,6 +92,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def _next_write(spark: SparkSession, topic_path: str) -> int:
+    """The number after the last write without a batch id."""
+    fs, pattern = _hadoop_fs(spark, f"{topic_path}/write-*")
+    names = [status.getPath().getName() for status in fs.globStatus(pattern) or []]
+    return max((int(name.removeprefix("write-")) for name in names), default=-1) + 1
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     fs.mkdirs(jpath)
@@ -193,11 +200,11 @@ def publish(
     """Publish one message per row of ``frame`` to ``topic`` (keyless unless ``key`` is given).
 
     Kafka waits for ``acks`` ('all' = every in-sync replica) and is at-least-once
-    on retries. The folder transport writes the batch as one chunk; with a
-    ``batch_id`` the chunk name is fixed, so a replayed batch overwrites it.
-    Folder offsets are unique per (topic, partition) and grow with publish time,
-    but are not gap-free: the driver's clock in centiseconds forms the high bits
-    and the row's position within its task the low 28 bits.
+    on retries. The folder transport writes the batch as one chunk. An offset is made of the
+    batch's number and the row's place in its task, so a replayed ``batch_id`` replaces its
+    chunk and repeats its identities, and readers that saw them pass over them. Without a
+    ``batch_id`` each call is a batch of its own; of two such calls at the same moment, one
+    fails rather than share the other's number. Offsets have gaps between batches.
     """
     value_col = F.col(value) if isinstance(value, str) else value
     key_col = F.lit(None).cast("string") if key is None else (F.col(key) if isinstance(key, str) else key)
@@ -211,16 +218,21 @@ def publish(
             .save()
         )
         return
-    chunk = f"batch-{batch_id:012d}" if batch_id is not None else f"write-{uuid.uuid4().hex}"
-    stamp = int((time.time() - _EPOCH_2020) * 100)
+    if batch_id is None:
+        number = _next_write(frame.sparkSession, cluster.topic_path(topic))
+        chunk, mode, batch = f"write-{number:012d}", "error", _FIRST_UNNUMBERED + number
+    elif 0 <= batch_id < _FIRST_UNNUMBERED:
+        chunk, mode, batch = f"batch-{batch_id:012d}", "overwrite", batch_id
+    else:
+        raise ValueError(f"batch_id must lie between 0 and {_FIRST_UNNUMBERED - 1}")
     task = F.spark_partition_id()
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(task.cast("long"), 33)
     messages = frame.select(
         F.lit(topic).alias("topic"),
         task.alias("partition"),
-        (F.lit(stamp).cast("long") * (1 << 28) + row_in_task).alias("offset"),
+        (F.lit(batch * _ROWS_PER_TASK).cast("long") + row_in_task).alias("offset"),
         key_col.cast("string").alias("key"),
         value_col.cast("string").alias("value"),
         F.current_timestamp().alias("timestamp"),
     )
-    messages.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(f"{cluster.topic_path(topic)}/{chunk}")
+    messages.select(*ENVELOPE_COLUMNS).write.mode(mode).parquet(f"{cluster.topic_path(topic)}/{chunk}")

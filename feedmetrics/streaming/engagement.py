@@ -19,6 +19,7 @@ input for its own watermark batches, and not at all for idle triggers.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,6 +125,7 @@ def start_engagement_stream(
     available_now: bool = False,
     max_per_trigger: int | None = None,
     cluster: TopicCluster | None = None,
+    starting: str | dt.datetime = "earliest",
 ) -> StreamingQuery:
     """Post topics -> closed quarter-hour buckets as headerless CSV, one folder per batch.
 
@@ -132,7 +134,7 @@ def start_engagement_stream(
     ``<output_folder>-future-dated`` instead.
     """
     cluster = cluster or TopicCluster(brokers)
-    envelopes = stream_topics(spark, cluster, topics, max_per_trigger=max_per_trigger, deduplicate=False)
+    envelopes = stream_topics(spark, cluster, topics, starting, max_per_trigger, deduplicate=False)
     figures = closed_bucket_figures(envelopes, watermark_delay, deduplicate=cluster.is_folder)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -186,13 +188,14 @@ def start_engagement_per_batch(
     max_per_trigger: int | None = None,
     cluster: TopicCluster | None = None,
     kpi_folder: str | None = None,
+    starting: str | dt.datetime = "earliest",
 ) -> StreamingQuery:
     """Post topics -> each micro-batch's partial figures appended as CSV, idle marker when empty.
 
     With ``kpi_folder`` the partials are also merged into a KPI table of whole buckets.
     """
     cluster = cluster or TopicCluster(brokers)
-    envelopes = stream_topics(spark, cluster, topics, max_per_trigger=max_per_trigger)
+    envelopes = stream_topics(spark, cluster, topics, starting, max_per_trigger)
     writer = (
         envelopes.writeStream.foreachBatch(partial_figures_writer(output_folder, now, kpi_folder))
         .option("checkpointLocation", checkpoint)
@@ -219,10 +222,11 @@ def start_post_parsing(
     available_now: bool = False,
     max_per_trigger: int | None = None,
     cluster: TopicCluster | None = None,
+    starting: str | dt.datetime = "earliest",
 ) -> StreamingQuery:
     """Parse every micro-batch of the post topics at a fixed trigger interval; each message once."""
     cluster = cluster or TopicCluster(brokers)
-    envelopes = stream_topics(spark, cluster, topics, max_per_trigger=max_per_trigger)
+    envelopes = stream_topics(spark, cluster, topics, starting, max_per_trigger)
     writer = envelopes.writeStream.foreachBatch(parsed_posts_writer(output_folder)).option(
         "checkpointLocation", checkpoint
     )

@@ -8,6 +8,8 @@ overwrites its own folder: no message is lost or written twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -56,10 +58,11 @@ def start_postal_consumer(
     show_rows: int = 20,
     batch_function: BatchFunction | None = None,
     cluster: TopicCluster | None = None,
+    starting: str | dt.datetime = "earliest",
 ) -> StreamingQuery:
     """Consume the postal topic every ``trigger_seconds``; resumes from ``checkpoint``."""
     cluster = cluster or TopicCluster(brokers)
-    envelopes = stream_topics(spark, cluster, [topic], max_per_trigger=max_per_trigger)
+    envelopes = stream_topics(spark, cluster, [topic], starting, max_per_trigger)
     write = batch_function or postal_batch_writer(output_folder, show_rows=show_rows)
     writer = envelopes.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:

@@ -6,7 +6,9 @@ import datetime as dt
 import os
 import uuid
 
-from feedmetrics.cli import run
+import pytest
+
+from feedmetrics.cli import _cluster, _parser, run
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA, ENVELOPE_SCHEMA
 from feedmetrics.plans import catalog, jobs
 from feedmetrics.plans.publishing import publish_table_rows, rows_as_json
@@ -119,6 +121,44 @@ def test_folder_topic_publish_read_and_replay(spark, workdir):
     assert rows_as_json(spark.createDataFrame([(None, "u")], "host string, user_name string"), ["host", "user_name"]).first()[0] == '{"host":null,"user_name":"u"}'
 
 
+def test_a_replayed_publish_is_read_once(spark, workdir):
+    cluster = TopicCluster(f"{workdir}/cluster")
+    texts = spark.createDataFrame([("a",), ("b",)], "value string")
+
+    def read_new():
+        writer = stream_topics(spark, cluster, ["t"]).writeStream.format("parquet").option("checkpointLocation", f"{workdir}/ck")
+        writer.trigger(availableNow=True).start(f"{workdir}/out").awaitTermination()
+        return sorted(row.value for row in spark.read.parquet(f"{workdir}/out").collect())
+
+    publish(texts, cluster, "t", batch_id=0)
+    assert read_new() == ["a", "b"]
+    publish(texts, cluster, "t", batch_id=0)
+    assert read_new() == ["a", "b"]
+    publish(texts, cluster, "t")
+    publish(texts, cluster, "t")
+    assert read_new() == ["a", "a", "a", "b", "b", "b"]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        ["engagement-stream", "--output", "o", "--checkpoint", "c"],
+        ["engagement-per-batch", "--output", "o", "--checkpoint", "c"],
+        ["postal-consumer", "--output", "o", "--checkpoint", "c"],
+        ["feed-relay", "--landing", "l", "--archive-prefix", "a", "--checkpoint", "c"],
+        ["table-to-topic", "--url", "u", "--table", "t"],
+        ["topic-inspect"],
+    ],
+)
+def test_every_topic_command_reaches_secured_clusters(command):
+    settings = ["--brokers", "k1:9092", "--security-protocol", "SASL_SSL", "--kerberos-service-name", "kafka"]
+    assert _cluster(_parser().parse_args([*command, *settings])).kafka_options() == {
+        "kafka.bootstrap.servers": "k1:9092",
+        "kafka.security.protocol": "SASL_SSL",
+        "kafka.sasl.kerberos.service.name": "kafka",
+    }
+
+
 def test_kafka_options(spark):
     cluster = TopicCluster("k1:9092,k2:9092", security_protocol="SASL_PLAINTEXT", kerberos_service_name="kafka")
     assert not cluster.is_folder
@@ -189,6 +229,30 @@ def test_engagement_upsert_is_idempotent_per_batch(spark, workdir):
     assert merged == sorted([("2024-03-01", "09:00 - 09:15", 3, 1, 33.33), ("2024-03-20", None, 0, 1, None)], key=str)
 
 
+def test_upserts_leave_files_of_other_days_alone(spark, workdir):
+    def files_of(folder):
+        return {os.path.join(at, name) for at, _, names in os.walk(folder) for name in names if name.startswith("part-")}
+
+    def figures(batch, day, posts):
+        row = [(batch, day, "09:00 - 09:15", posts, 1)]
+        return spark.createDataFrame(
+            row, "batch_id int, event_day string, quarter_hour string, post_count bigint, reposted_count bigint"
+        )
+
+    def merged():
+        return sorted((r.event_day, r.post_count) for r in jobs.read_engagement_table(spark, f"{workdir}/kpi").collect())
+
+    jobs.upsert_engagement(spark, figures(0, "2024-03-01", 2), f"{workdir}/kpi")
+    before = files_of(f"{workdir}/kpi")
+    jobs.upsert_engagement(spark, figures(1, "2024-03-02", 4), f"{workdir}/kpi")
+    assert before < files_of(f"{workdir}/kpi")
+    # Batch 1 again, its figures now on another day: the day before loses them.
+    jobs.upsert_engagement(spark, figures(1, "2024-03-03", 4), f"{workdir}/kpi")
+    assert merged() == [("2024-03-01", 2), ("2024-03-03", 4)]
+    jobs.upsert_engagement(spark, figures(1, "2024-03-01", 4), f"{workdir}/kpi")
+    assert merged() == [("2024-03-01", 6)]
+
+
 def test_command_line_topic_inspect_reports_the_count(spark, workdir, capsys):
     cluster = TopicCluster(f"{workdir}/cluster")
     publish(spark.createDataFrame([("a",), ("b",)], "value string"), cluster, "feed-posts", batch_id=0)
