@@ -142,37 +142,40 @@ def read_message_table(spark: SparkSession, table_folder: str) -> DataFrame:
 
 
 def upsert_engagement(spark: SparkSession, partials: DataFrame, kpi_folder: str, batch_column: str = "batch_id") -> None:
-    """Store partial figures by day and batch, and merge anew the days that they touch.
+    """Store partial figures by day, and merge anew the days that they touch.
 
     ``partials`` holds event_day, quarter_hour, post_count and reposted_count plus
     a batch identifier. A batch's partials replace any earlier write of the same
     batch, so merging the same partial rows again changes nothing. The merged table in
     ``<kpi_folder>/merged`` has one row per bucket; days without new figures keep their files.
     """
-    rows = partials.select(batch_column, *engagement.BUCKET, "post_count", "reposted_count")
-    place = [batch_column, "event_day"]
     written = f"{kpi_folder}/partials"
-    if path_exists(spark, written):
-        # A replayed batch may lack a day that it had before (posts without a time count on the
-        # day of the run). A row without counts then takes the place of that day's figures.
-        batches = rows.select(batch_column).distinct()
-        earlier = spark.read.schema(rows.schema).parquet(written).join(batches, batch_column, "left_semi")
-        gone = earlier.select(*place).distinct().join(rows.select(*place), place, "left_anti")
-        rows = rows.unionByName(gone, allowMissingColumns=True)
-    rows = rows.persist()
+    rows = partials.select(batch_column, *engagement.BUCKET, "post_count", "reposted_count").persist()
     try:
-        days = [row.event_day for row in rows.select("event_day").distinct().collect()]
-        _replace_partitions(rows, place[::-1], written)
+        days = {row.event_day for row in rows.select("event_day").distinct().collect()}
+        current = rows
+        if path_exists(spark, written):
+            stored = spark.read.schema(rows.schema).parquet(written)
+            batches = rows.select(batch_column).distinct()
+            earlier = stored.join(batches, batch_column, "left_semi").select("event_day").distinct()
+            # A replayed batch may lack a day that it had before (posts without a time count on the
+            # day of the run). A row without counts makes sure that this day is written again too.
+            gone = [(row.event_day,) for row in earlier.collect() if row.event_day not in days]
+            days.update(day for day, in gone)
+            others = stored.where(F.col("event_day").isin(*days) & F.col(batch_column).isNotNull())
+            current = rows.unionByName(others.join(batches, batch_column, "left_anti"))
+            current = current.unionByName(spark.createDataFrame(gone, "event_day string"), allowMissingColumns=True)
+        _replace_days(current, written)
     finally:
         rows.unpersist()
-    touched = spark.read.schema(rows.schema).parquet(written).where(F.col("event_day").isin(days))
-    _replace_partitions(engagement.merge_engagement(touched), ["event_day"], f"{kpi_folder}/merged")
+    touched = spark.read.schema(rows.schema).parquet(written).where(F.col("event_day").isin(*days))
+    _replace_days(engagement.merge_engagement(touched), f"{kpi_folder}/merged")
 
 
-def _replace_partitions(rows: DataFrame, by: list[str], folder: str) -> None:
-    """Write a partitioned table, replacing only the partitions that ``rows`` holds."""
-    writer = rows.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*by).parquet(folder)
+def _replace_days(rows: DataFrame, folder: str) -> None:
+    """Write a table partitioned by event day, replacing only the days that ``rows`` holds."""
+    writer = rows.repartition("event_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("event_day").parquet(folder)
 
 
 def read_engagement_table(spark: SparkSession, kpi_folder: str) -> DataFrame:
