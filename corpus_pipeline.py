@@ -19,8 +19,11 @@ from feedmetrics.sources.tables import read_table
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't read as toxic, judged by the labelled ones; those without text stay."""
-    score = toxicity.fit_toxicity(queries.labelled_toxicity(docs.select("doc_id", "text"), read_table(spark, sf_dir, "labels")))
-    return docs.where(score(F.col("text")) < toxicity.TOXIC_FROM)
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))  # rows may repeat an id with another text
+    labelled = queries.labelled_toxicity(docs.select("doc_id", "text"), read_table(spark, sf_dir, "labels"))
+    scored = toxicity.score_toxicity(rows.select("row_key", "text"), labelled, row_id="row_key")
+    toxic = scored.where(F.col("score") >= toxicity.TOXIC_FROM).select("row_key")
+    return rows.join(toxic, "row_key", "left_anti").select(docs.columns)
 
 
 def without_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,9 +59,9 @@ def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labelled ones that aren't held out."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    score = toxicity.fit_toxicity(labelled_toxicity(documents, read_table(spark, folder, "labels")))
-    scored = documents.select("doc_id", _held_out().alias("held_out"), score(F.col("text")).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC_FROM).cast("int"))
+    scored = toxicity.score_toxicity(documents, labelled_toxicity(documents, read_table(spark, folder, "labels")))
+    predicted = (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
