@@ -16,12 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmetrics.llm.near_duplicates import near_duplicates
 from feedmetrics.llm.shared import stored
 
 LEAST_WORDS = 5  # shorter lines recur by chance
 WHOLE_BELOW = 8  # lines of fewer words have no variable end
 RECURRING_FROM = 3  # documents
-COPY_FROM = 0.5  # a document with this share of its words in recurring lines is a copy
+COPY_FROM = 0.5  # a document with this share of its words in recurring lines may be a copy
 
 VARIABLE = re.compile(r"\S*[0-9]\S*")
 LINES = "id {id}, template long, share double, lines array<int>"
@@ -62,21 +63,22 @@ def document_templates(documents: DataFrame, doc_id: str, text: str) -> DataFram
 def recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """For each document with recurring lines to drop: id and ``dropped_lines``, their numbers from 0.
 
-    The document of the smallest id keeps a recurring line, all others lose it. Documents made up
-    mostly of recurring lines are copies of one another: they stay whole, for a
-    comparison of whole documents to judge, which couldn't recognise their remains.
+    The document of the smallest id keeps a recurring line, all others lose it. Of the documents made
+    up mostly of recurring lines, near duplicates of one another stay whole, for a comparison of
+    whole documents to judge, which couldn't recognise their remains.
     """
     found = stored(document_templates(documents, doc_id, text), "line-templates")
     recurring = found.groupBy("template").agg(F.count("*").alias("documents"), F.min("id").alias("keeper"))
     recurring = recurring.where(F.col("documents") >= RECURRING_FROM).drop("documents")
     lost = F.when(F.col("id") != F.col("keeper"), F.col("lines"))
-    return (
-        found.join(recurring, "template")
-        .groupBy("id")
-        .agg(F.sum("share").alias("share"), F.flatten(F.collect_list(lost)).alias("dropped_lines"))
-        .where((F.col("share") < COPY_FROM) & (F.size("dropped_lines") > 0))
-        .drop("share")
-    )
+    lines = found.join(recurring, "template").groupBy("id")
+    lines = stored(lines.agg(F.sum("share").alias("share"), F.flatten(F.collect_list(lost)).alias("dropped_lines")), "recurring-lines")
+    rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
+    compared = near_duplicates(rows.join(lines.where(F.col("share") >= COPY_FROM), "id", "left_semi"), doc_id="id", text="text")
+    compared = stored(compared.select("id", "component"), "compared")
+    groups = compared.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
+    copies = compared.join(groups, "component").select("id")
+    return lines.where(F.size("dropped_lines") > 0).drop("share").join(copies, "id", "left_anti")
 
 
 def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

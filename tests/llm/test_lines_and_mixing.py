@@ -31,6 +31,14 @@ def test_recurring_templates_go_and_own_lines_stay(spark):
     assert texts[11] == rows[11][1]
 
 
+def test_passages_go_from_documents_that_hold_little_else(spark):
+    passage = prose(99, 60)
+    rows = [(number, f"{passage}\n{prose(500 + number, 40)}", None, None, None) for number in range(5)]
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert {row.doc_id for row in found if passage in row.text} == {0}
+    assert all(prose(500 + row.doc_id, 40) in row.text for row in found)
+
+
 def test_lines_of_odd_rows(odd_documents, no_documents):
     found = line_templates.drop_recurring_lines(odd_documents)
     assert sorted(found.columns) == sorted(odd_documents.columns)
