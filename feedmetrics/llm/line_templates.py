@@ -21,29 +21,34 @@ from feedmetrics.llm.shared import stored
 
 LEAST_WORDS = 5  # shorter lines recur by chance
 WHOLE_BELOW = 8  # lines of fewer words have no variable end
-RECURRING_FROM = 3  # documents
+LONG_FROM = 12  # as many leading words without a digit never recur by chance
+RECURRING_FROM = 3  # documents that must hold a line
+LONG_RECURRING_FROM = 2  # and a long one
 COPY_FROM = 0.5  # a document with this share of its words in recurring lines may be a copy
 
 VARIABLE = re.compile(r"\S*[0-9]\S*")
-LINES = "id {id}, template long, share double, lines array<int>"
+LINES = "id {id}, template long, needed int, share double, lines array<int>"
 
 
-def template(words: list[str]) -> int:
-    """The leaf of a line: a hash of its number of words and its leading words."""
+def template(words: list[str]) -> tuple[int, int]:
+    """The leaf of a line, a hash of its number of words and its leading words, and how many
+    documents must hold it."""
     leading = words if len(words) < WHOLE_BELOW else words[: -(-3 * len(words) // 4)]
-    path = " ".join(["*" if VARIABLE.fullmatch(word) else word for word in leading])
-    return xxhash.xxh3_64_intdigest(f"{len(words)} {path}") - 2**63
+    path = ["*" if VARIABLE.fullmatch(word) else word for word in leading]
+    needed = LONG_RECURRING_FROM if len(path) - path.count("*") >= LONG_FROM else RECURRING_FROM
+    return xxhash.xxh3_64_intdigest(f"{len(words)} {' '.join(path)}") - 2**63, needed
 
 
 def document_templates(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """The templates of each document's lines, the lines that have them, and their share of its words."""
+    """The templates of each document's lines, how many documents must hold them, the lines that
+    have them, and their share of the document's words."""
 
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for one, body in zip(batch["id"], batch["text"], strict=True):
-                lines: dict[int, list[int]] = {}
-                weight: dict[int, int] = {}
+                lines: dict[tuple[int, int], list[int]] = {}
+                weight: dict[tuple[int, int], int] = {}
                 total = 0
                 for number, line in enumerate(body.split("\n")):
                     words = line.split()
@@ -52,9 +57,9 @@ def document_templates(documents: DataFrame, doc_id: str, text: str) -> DataFram
                         leaf = template(words)
                         lines.setdefault(leaf, []).append(number)
                         weight[leaf] = weight.get(leaf, 0) + len(words)
-                rows += [(one, leaf, weight[leaf] / total, numbers) for leaf, numbers in lines.items()]
+                rows += [(one, *leaf, weight[leaf] / total, numbers) for leaf, numbers in lines.items()]
             if rows:
-                yield pd.DataFrame(rows, columns=["id", "template", "share", "lines"])
+                yield pd.DataFrame(rows, columns=["id", "template", "needed", "share", "lines"])
 
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).dropna()
     return rows.mapInPandas(parsed, LINES.format(id=rows.schema["id"].dataType.simpleString()))
@@ -68,8 +73,8 @@ def recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     whole documents to judge, which couldn't recognise their remains.
     """
     found = stored(document_templates(documents, doc_id, text), "line-templates")
-    recurring = found.groupBy("template").agg(F.count("*").alias("documents"), F.min("id").alias("keeper"))
-    recurring = recurring.where(F.col("documents") >= RECURRING_FROM).drop("documents")
+    recurring = found.groupBy("template", "needed").agg(F.count("*").alias("documents"), F.min("id").alias("keeper"))
+    recurring = recurring.where("documents >= needed").drop("documents", "needed")
     lost = F.when(F.col("id") != F.col("keeper"), F.col("lines"))
     lines = found.join(recurring, "template").groupBy("id")
     lines = stored(lines.agg(F.sum("share").alias("share"), F.flatten(F.collect_list(lost)).alias("dropped_lines")), "recurring-lines")
@@ -82,7 +87,7 @@ def recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 
 def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents without the lines whose template recurs in three or more of them.
+    """Documents without the lines whose template recurs: in two or more of them for long lines, in three for others.
 
     All rows and columns stay; ``dropped_lines`` is added (or replaced): the numbers, from 0, of
     the lines taken out, null where there are none. Null texts and rows without an id stay as

@@ -39,6 +39,14 @@ def test_passages_go_from_documents_that_hold_little_else(spark):
     assert all(prose(500 + row.doc_id, 40) in row.text for row in found)
 
 
+def test_long_lines_recur_from_two_documents_on(spark):
+    passage, short = prose(98, 60), prose(97, 8)
+    rows = [(n, "\n".join([prose(600 + n, 90), passage, short, prose(700 + n, 90)]), None, None, None) for n in range(2)]
+    texts = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert passage in texts[0] and passage not in texts[1]
+    assert short in texts[0] and short in texts[1]
+
+
 def test_lines_of_odd_rows(odd_documents, no_documents):
     found = line_templates.drop_recurring_lines(odd_documents)
     assert sorted(found.columns) == sorted(odd_documents.columns)
