@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from feedmetrics.llm.near_duplicates import near_duplicates
 from feedmetrics.llm.shared import stored
 
-LEAST_WORDS = 5  # shorter lines recur by chance
+SHORT_BELOW = 5  # lines of fewer words often recur by chance
 WHOLE_BELOW = 8  # lines of fewer words have no variable end
 LONG_FROM = 12  # as many leading words without a digit never recur by chance
 RECURRING_FROM = 3  # documents that must hold a line
 LONG_RECURRING_FROM = 2  # and a long one
+SHORT_RECURRING_FROM = 20  # and a short one
 COPY_FROM = 0.5  # a document with this share of its words in recurring lines may be a copy
 
 VARIABLE = re.compile(r"\S*[0-9]\S*")
@@ -35,7 +36,10 @@ def template(words: list[str]) -> tuple[int, int]:
     documents must hold it."""
     leading = words if len(words) < WHOLE_BELOW else words[: -(-3 * len(words) // 4)]
     path = ["*" if VARIABLE.fullmatch(word) else word for word in leading]
-    needed = LONG_RECURRING_FROM if len(path) - path.count("*") >= LONG_FROM else RECURRING_FROM
+    if len(words) < SHORT_BELOW:
+        needed = SHORT_RECURRING_FROM
+    else:
+        needed = LONG_RECURRING_FROM if len(path) - path.count("*") >= LONG_FROM else RECURRING_FROM
     return xxhash.xxh3_64_intdigest(f"{len(words)} {' '.join(path)}") - 2**63, needed
 
 
@@ -53,7 +57,7 @@ def document_templates(documents: DataFrame, doc_id: str, text: str) -> DataFram
                 for number, line in enumerate(body.split("\n")):
                     words = line.split()
                     total += len(words)
-                    if len(words) >= LEAST_WORDS:
+                    if len(words) >= SHORT_BELOW or not all(map(VARIABLE.fullmatch, words)):  # short numbers say nothing
                         leaf = template(words)
                         lines.setdefault(leaf, []).append(number)
                         weight[leaf] = weight.get(leaf, 0) + len(words)
@@ -87,7 +91,8 @@ def recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
 
 
 def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents without the lines whose template recurs: in two or more of them for long lines, in three for others.
+    """Documents without the lines whose template recurs: in two or more of them for long lines, in 20 for those
+    of fewer than five words, in three for others.
 
     All rows and columns stay; ``dropped_lines`` is added (or replaced): the numbers, from 0, of
     the lines taken out, null where there are none. Null texts and rows without an id stay as

@@ -47,6 +47,15 @@ def test_long_lines_recur_from_two_documents_on(spark):
     assert short in texts[0] and short in texts[1]
 
 
+def test_short_lines_recur_in_many_documents(spark):
+    def text(n):
+        return "\n".join([prose(800 + n, 40), "All rights reserved.", "", str(n), *["See below"] * (n < 9)])
+
+    rows = [(n, text(n), None, None, None) for n in range(30)]
+    texts = {row.doc_id: row.text for row in line_templates.drop_recurring_lines(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert texts == {n: text(n).replace("All rights reserved.\n", "" if n else "All rights reserved.\n") for n in range(30)}
+
+
 def test_lines_of_odd_rows(odd_documents, no_documents):
     found = line_templates.drop_recurring_lines(odd_documents)
     assert sorted(found.columns) == sorted(odd_documents.columns)
