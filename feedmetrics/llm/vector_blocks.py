@@ -71,7 +71,8 @@ def pack(vectors: DataFrame, block_bytes: int, groups: int = 1, group: Column |
     part = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(parts))
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("vec_id") if rows["vec_id"].duplicated().any() else rows
+        if rows["vec_id"].duplicated().any():
+            rows = rows[~rows.assign(vector=[vector.tobytes() for vector in rows["vector"]]).duplicated()]
         matrix = np.zeros((len(rows), width))
         for at, vector in enumerate(rows["vector"]):
             matrix[at, : len(vector)] = vector

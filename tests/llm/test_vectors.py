@@ -62,6 +62,13 @@ def test_odd_vectors(spark):
     assert nearest_vectors(none, F.col("vec_id") >= 0).count() == top_products(none, F.col("vec_id") >= 0).count() == 0
 
 
+def test_rows_that_share_only_their_id_all_count(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(row.vec_id, row.score) for row in found] == [(1, 3.0), (1, 2.0)]
+
+
 def test_products_beyond_exact_doubles(spark):
     rows = [(0, [1e6, 1.0]), (1, [1e6, 3.0]), (2, [1e6, 2.0]), (3, [1e30, 0.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
