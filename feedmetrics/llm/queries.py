@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmetrics.llm import nearest_vectors as nearest
-from feedmetrics.llm import language, line_templates, mixing, near_duplicates, secrets, sharding, tokens, top_products, toxicity
+from feedmetrics.llm import language, line_templates, mixing, near_duplicates, resampling, secrets, sharding, tokens, top_products, toxicity
 from feedmetrics.llm.shared import shared_folder
 from feedmetrics.sources.tables import read_table
 
@@ -124,3 +124,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
         (F.col("id") == F.col("component")).alias("kept"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark texts, and the rank of the tenth that is drawn."""
+    documents, target = read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    scored = resampling.score_documents(documents, target, seed=2024)
+    return scored.select("doc_id", "n_features", "weight", "score", "rank")
