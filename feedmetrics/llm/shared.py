@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession, name: str) -> str:
@@ -30,3 +31,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+SIEVE_BITS = 17  # a sieve has at most 2**SIEVE_BITS rows of 64 bits, whatever the number of keys
+
+
+def look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with ``found``, which has one row for a key at most; all their other columns differ.
+
+    Few rows have a match, and rows may be large. So a sieve of the found keys goes to every task
+    first, and only rows that pass it are moved for the join; a false pass costs nothing else.
+    """
+    hashed = F.xxhash64(key)
+    word = F.shiftrightunsigned(hashed, 64 - SIEVE_BITS).alias("sieve_word")
+    bit = F.expr(f"bit_or(shiftleft(1L, cast(xxhash64(`{key}`) & 63 AS int)))").alias("sieve_bits")
+    sieve = found.groupBy(word).agg(bit)
+    held = rows.withColumn("sieve_word", word).join(F.broadcast(sieve), "sieve_word", "left")
+    passes = F.coalesce(F.getbit("sieve_bits", hashed.bitwiseAND(63).cast("int")), F.lit(0)) == 1
+    matched = held.where(passes).select(rows.columns).join(found.hint("merge"), key, "left")
+    return matched.unionByName(held.where(~passes).select(rows.columns), allowMissingColumns=True)
