@@ -19,15 +19,24 @@ def as_column(c: ColumnOrName) -> Column:
 # ---------------------------------------------------------------- lenient casts
 
 
+_PLAIN_DECIMAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)"
+
+
 def lenient_int(c: ColumnOrName) -> Column:
     """Text to a 32-bit integer without ever raising.
 
     Surrounding whitespace is ignored and a decimal number is truncated toward
-    zero ('12345.0' -> 12345). Text that is not a number, and numbers outside the
-    32-bit range, give NULL. Going through a wide decimal keeps the truncation
+    zero ('12345.0' -> 12345). Text that is not a plain decimal number (``1E3`` is none), and
+    numbers outside the 32-bit range, give NULL. Going through a wide decimal keeps the truncation
     exact, which a cast through double would not be for large values.
     """
-    return F.trim(as_column(c)).try_cast("decimal(38,18)").try_cast("int")
+    text = F.trim(as_column(c))
+    return F.when(text.rlike(f"^{_PLAIN_DECIMAL}$"), text.try_cast("decimal(38,18)").try_cast("int"))
+
+
+def is_plain_number(c: ColumnOrName) -> Column:
+    """Whether a text is a decimal number, with an exponent or without, and nothing else."""
+    return as_column(c).rlike(f"^{_PLAIN_DECIMAL}([eE][+-]?[0-9]+)?$")
 
 
 def lenient_double(c: ColumnOrName) -> Column:
@@ -36,7 +45,7 @@ def lenient_double(c: ColumnOrName) -> Column:
     A cast alone would also read type suffixes (``6d``), hexadecimal numbers, NaN and Infinity.
     """
     text = F.trim(as_column(c))
-    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
+    return F.when(is_plain_number(text), text.try_cast("double"))
 
 
 def round_half_up(c: ColumnOrName, scale: int = 2) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.columns import (
@@ -19,6 +19,7 @@ from feedmetrics.functions.columns import (
     round_half_up,
     timestamp_literal,
 )
+from feedmetrics.operators.ranking import count_lower
 
 # Discount rules: amounts, not percentages.
 FLAT_DISCOUNT = 3  # taken off totals above FLAT_THRESHOLD
@@ -122,3 +123,58 @@ def retail_stock_check(lines: DataFrame, stock_items: DataFrame, now=None) -> Da
 def unknown_codes(checked: DataFrame) -> DataFrame:
     """Stock codes that the item list lacks, with their number of lines."""
     return checked.where("NOT known_code").groupBy("stock_text").agg(F.count(F.lit(1)).alias("line_count"))
+
+
+def _is_purchase() -> Column:
+    """Whether a line belongs to an invoice that isn't a cancellation."""
+    return F.col("InvoiceNo").isNotNull() & ~F.col("InvoiceNo").startswith("C")
+
+
+def basket_rules(lines: DataFrame, least_support: float = 0.01) -> DataFrame:
+    """For each pair of stock codes bought together: how much buying one raises the chance of the other.
+
+    A basket is the set of codes on one invoice, cancellations left out. A row is an ordered pair found in at least
+    ``least_support`` of all baskets. A pair is no more frequent than either of its codes, so rare codes go before
+    pairs are formed: at most (average basket / ``least_support``) codes are left, however long an invoice is.
+    """
+    items = lines.where(_is_purchase() & F.col("StockCode").isNotNull()).select("InvoiceNo", F.col("StockCode").alias("code")).distinct()
+    baskets = items.agg(F.count_distinct("InvoiceNo")).first()[0]
+
+    def share(count: str) -> Column:
+        return F.col(count) / F.lit(max(baskets, 1))
+
+    codes = items.groupBy("code").agg(F.count(F.lit(1)).alias("code_count")).where(share("code_count") >= least_support)
+    kept = items.join(codes, "code").groupBy("InvoiceNo").agg(F.sort_array(F.collect_list("code")).alias("codes"))
+    first = kept.select("codes", F.posexplode("codes").alias("place", "bought"))
+    both = first.select("bought", F.explode(F.slice("codes", F.col("place") + 2, F.size("codes"))).alias("also_bought"))
+    pairs = both.groupBy("bought", "also_bought").agg(F.count(F.lit(1)).alias("pair_count")).where(share("pair_count") >= least_support)
+    both_ways = F.explode(F.array(F.array("bought", "also_bought"), F.array("also_bought", "bought"))).alias("pair")
+    pairs = pairs.select(both_ways, "pair_count").select(F.col("pair")[0].alias("bought"), F.col("pair")[1].alias("also_bought"), "pair_count")
+    pairs = pairs.join(codes.toDF("bought", "bought_count"), "bought").join(codes.toDF("also_bought", "also_count"), "also_bought")
+    confidence = F.col("pair_count") / F.col("bought_count")
+    return pairs.select(
+        "bought", "also_bought", "pair_count", share("pair_count").alias("support"), confidence.alias("confidence"),
+        (confidence / share("also_count")).alias("lift"),
+    )
+
+
+def client_value(lines: DataFrame) -> DataFrame:
+    """Every client with a purchase: their last day, number of invoices and spend, each with a score from 1 to 5.
+
+    A score is the fifth of all clients that the value falls into, counted by how many have a lower one; equal values
+    score equally. Spend counts cancellations too. ``lines`` holds the day of each line in its ``file_name``.
+    """
+    total = round_half_up(lenient_double("Quantity") * lenient_double("UnitPrice"), 2).try_cast("decimal(28,2)")
+    day = F.regexp_extract("file_name", r"(\d{4}-\d{2}-\d{2})", 1).try_cast("date")
+    known = lines.select(lenient_int("_c0").alias("client_id"), F.when(_is_purchase(), F.col("InvoiceNo")).alias("invoice"), day.alias("day"), total.alias("total"))
+    clients = known.where("client_id IS NOT NULL").groupBy("client_id").agg(
+        F.max(F.when(F.col("invoice").isNotNull(), F.col("day"))).alias("last_day"),
+        F.count_distinct("invoice").alias("invoice_count"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("double").alias("spend"),
+    )
+    clients = clients.where("invoice_count > 0").checkpoint()
+    scored, all_clients = clients, clients.count()
+    for value, score in (("last_day", "recency_score"), ("invoice_count", "frequency_score"), ("spend", "spend_score")):
+        fifth = F.floor(5 * F.col("lower") / F.lit(max(all_clients, 1))).cast("int") + 1
+        scored = scored.join(count_lower(clients, value).select(value, fifth.alias(score)), value)
+    return scored.select("client_id", "last_day", "invoice_count", "spend", "recency_score", "frequency_score", "spend_score")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmetrics.operators import engagement as eng
 from feedmetrics.operators import messages as msg
-from feedmetrics.operators import orders, postal, posts, retail, text
+from feedmetrics.operators import contributors, orders, postal, posts, regions, retail, text
 from feedmetrics.plans import views
 from feedmetrics.sources.tables import read_table
 
@@ -186,6 +186,16 @@ def hashtag_trends(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFra
 # ---------------------------------------------------------------------- retail
 
 
+def contributor_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every contributor's group: all who are linked by shared posts, directly or through others."""
+    return contributors.contributor_groups(read_table(spark, tables_dir, "feed_posts"))
+
+
+def regional_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and repost rate per day and state, by the postal record in force when a post was written."""
+    return regions.regional_engagement(_post_messages(spark, tables_dir), _postal_messages(spark, tables_dir))
+
+
 def _retail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "retail_lines")
 
@@ -215,6 +225,16 @@ def retail_invoice_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail.invoice_totals(retail_enrich(spark, tables_dir))
 
 
+def retail_basket_rules(spark: SparkSession, tables_dir: str, least_support: float = 0.01) -> DataFrame:
+    """Pairs of goods bought together, with support, confidence and lift."""
+    return retail.basket_rules(_retail(spark, tables_dir), least_support)
+
+
+def retail_client_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every client's last day, invoices and spend, scored from 1 to 5."""
+    return retail.client_value(_retail(spark, tables_dir))
+
+
 def integer_divide(spark: SparkSession, tables_dir: str, pack_size: int = 12) -> DataFrame:
     """Whole packs per retail line, truncated toward zero; a zero pack size fails."""
     return retail.full_packs(_retail(spark, tables_dir), pack_size)

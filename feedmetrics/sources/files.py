@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from feedmetrics.functions.columns import is_plain_number
 from feedmetrics.functions.schemas import ENGAGEMENT_SCHEMA
 
 Paths = str | Sequence[str]
@@ -50,11 +52,21 @@ def read_csv_inferred(spark: SparkSession, paths: Paths, multi_line: bool = Fals
     """As ``read_csv_text``, with column types inferred from all values: int, bigint, double or,
     for anything else such as dates and very large integers, string.
 
-    Inference costs an extra pass over the data; prefer explicit casts on large inputs.
+    Inference costs a pass over the data, and another one if it finds doubles, since Spark also takes text
+    such as ``6d`` or ``0x1p3`` for one; prefer explicit casts on large inputs.
     """
     inferred = _delimited(spark, ",", multi_line).option("inferSchema", True).csv(_paths(paths)).schema
     numbers = ("int", "bigint", "double")
     columns = [f if f.dataType.simpleString() in numbers else StructField(f.name, StringType()) for f in inferred]
+    doubles = [at for at, field in enumerate(columns) if field.dataType.simpleString() == "double"]
+    if doubles:
+        names = [f"c{at}" for at in range(len(columns))]
+        texts = _delimited(spark, ",", multi_line).schema(", ".join(f"{name} string" for name in names))
+        texts = texts.option("enforceSchema", True).csv(_paths(paths))
+        odd = texts.agg(*[F.count_if(~is_plain_number(F.trim(names[at]))).alias(names[at]) for at in doubles]).first()
+        for at in doubles:
+            if odd[names[at]]:
+                columns[at] = StructField(columns[at].name, StringType())
     return _delimited(spark, ",", multi_line).schema(StructType(columns)).csv(_paths(paths))
 
 

@@ -61,29 +61,31 @@ def closed_bucket_figures(
     checkpoint) skips that state.
 
     A post dated more than ``clock_tolerance`` after its message arrived has an impossible date,
-    which must not close the buckets of all other posts. Such posts count at the latest time
-    that they can have, in rows of their own where ``future_dated`` is true.
+    which must not close the buckets of all other posts. Such posts are timed by the latest time that
+    they can have, but count in the bucket that they name. Such a bucket may come in several parts, which
+    ``merge_engagement`` adds up.
     """
     fields = (*eng.FIGURE_FIELDS, "lang")
     parsed = eng.parse_post_payloads(envelopes, fields=fields, langs=None, keep=(*MESSAGE_ID, "timestamp"))
     latest = F.col("timestamp") + F.expr(f"INTERVAL {clock_tolerance}")
-    parsed = parsed.withColumn("future_dated", F.coalesce(F.col("event_date") > latest, F.lit(False)))
-    parsed = parsed.withColumn("event_date", F.when(F.col("future_dated"), latest).otherwise(F.col("event_date")))
+    is_impossible = F.col("event_date") > latest
+    named = F.struct(utc_day("event_date").alias("day"), quarter_hour_label("event_date").alias("quarter_hour"))
+    parsed = parsed.withColumn("named", F.when(is_impossible, named))
+    parsed = parsed.withColumn("event_date", F.when(F.col("named").isNotNull(), latest).otherwise(F.col("event_date")))
     timed = parsed.where(F.col("event_date").isNotNull()).withWatermark("event_date", watermark_delay)
     kept = timed.where(above_watermark(F.col("lang").isin(list(langs)), "event_date"))
     if deduplicate:
         kept = kept.dropDuplicatesWithinWatermark(list(MESSAGE_ID))
-    totals = kept.groupBy(F.window("event_date", bucket).alias("bucket"), "future_dated").agg(
+    totals = kept.groupBy(F.window("event_date", bucket).alias("bucket"), "named").agg(
         F.count("id").alias("post_count"),
         F.sum(eng.repost_flag(F.col("retweetCount"))).cast("long").alias("reposted_count"),
     )
     return totals.select(
-        utc_day(F.col("bucket.start")).alias("event_day"),
-        quarter_hour_label(F.col("bucket.start")).alias("quarter_hour"),
+        F.coalesce("named.day", utc_day(F.col("bucket.start"))).alias("event_day"),
+        F.coalesce("named.quarter_hour", quarter_hour_label(F.col("bucket.start"))).alias("quarter_hour"),
         "post_count",
         "reposted_count",
         eng.repost_pct(F.col("reposted_count"), F.col("post_count")).alias("repost_pct"),
-        "future_dated",
     )
 
 
@@ -130,8 +132,7 @@ def start_engagement_stream(
     """Post topics -> closed quarter-hour buckets as headerless CSV, one folder per batch.
 
     Resumes from ``checkpoint`` with only new messages. With ``available_now`` the
-    query processes what is there and stops. The figures of posts with impossible dates go to
-    ``<output_folder>-future-dated`` instead.
+    query processes what is there and stops.
     """
     cluster = cluster or TopicCluster(brokers)
     envelopes = stream_topics(spark, cluster, topics, starting, max_per_trigger, deduplicate=False)
@@ -141,11 +142,7 @@ def start_engagement_stream(
         # A trigger emits only the buckets the watermark just closed (at most a
         # few days' worth of quarter hours), so one CSV part per batch suffices
         # instead of one per state partition.
-        figures, aside = batch.where("NOT future_dated"), batch.where("future_dated")
-        overwrite_csv(figures.drop("future_dated"), batch_folder(output_folder, batch_id), single_file=True)
-        if not aside.isEmpty():
-            aside_folder = batch_folder(f"{output_folder.rstrip('/')}-future-dated", batch_id)
-            overwrite_csv(aside.drop("future_dated"), aside_folder, single_file=True)
+        overwrite_csv(batch, batch_folder(output_folder, batch_id), single_file=True)
 
     writer = figures.writeStream.outputMode("append").foreachBatch(read_once(write)).option("checkpointLocation", checkpoint)
     return _start_with_idle_marker(spark, writer, status_folder, trigger_seconds, available_now)

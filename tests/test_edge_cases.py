@@ -25,6 +25,7 @@ from feedmetrics.functions.schemas import ENVELOPE_SCHEMA
 from feedmetrics.operators import engagement as eng
 from feedmetrics.operators import postal, posts, retail, text
 from feedmetrics.plans import jobs
+from feedmetrics.sources.files import read_csv_inferred
 
 NOW = "2024-03-20T10:00:00Z"
 
@@ -272,3 +273,17 @@ def test_line_profile(spark):
     assert rows[0].upper_text == "STRASSE DATA" and rows[0].has_keyword and rows[0].n_chars == 11
     assert rows[1].tokens == [] and rows[2].tokens == [""]
     assert rows[3].n_chars == 3
+
+
+def test_text_with_letters_is_no_number(spark):
+    texts = {"1E3": None, "85e2": None, "0x10": None, "6d": None, "1 2": None, "": None, " 12345.0 ": 12345, "-.9": 0, "+7.": 7, "3000000000": None}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {row.text: row.number for row in frame.select("text", lenient_int("text").alias("number")).collect()} == texts
+
+
+def test_only_plain_numbers_make_a_numeric_column(spark, workdir):
+    with open(f"{workdir}/odd.csv", "w") as file:
+        file.write("a,b,c,d\n1.5,6d,1,0x1p3\n2e3,7f,2,1.0\n")
+    found = read_csv_inferred(spark, f"{workdir}/odd.csv")
+    assert [kind for _, kind in found.dtypes] == ["double", "string", "int", "string"]
+    assert [tuple(row) for row in found.collect()] == [(1.5, "6d", 1, "0x1p3"), (2000.0, "7f", 2, "1.0")]

@@ -77,8 +77,8 @@ def test_an_impossible_date_closes_no_bucket(spark, workdir):
     stream_eng.start_engagement_stream(
         spark, cluster.brokers, f"{workdir}/kpi", f"{workdir}/checkpoint", available_now=True, max_per_trigger=1
     ).awaitTermination()
-    assert read_kpis(spark, f"{workdir}/kpi") == [("2024-03-01", "09:00 - 09:15", 2, 1, 50.0)]
-    assert read_kpis(spark, f"{workdir}/kpi-future-dated") == [("2024-03-02", "09:30 - 09:45", 1, 1, 100.0)]
+    named = ("2099-01-01", "00:00 - 00:15", 1, 1, 100.0)
+    assert sorted(read_kpis(spark, f"{workdir}/kpi")) == [("2024-03-01", "09:00 - 09:15", 2, 1, 50.0), named]
 
 
 def test_idle_marker_once_and_not_for_filtered_messages(spark, workdir):
