@@ -1,9 +1,9 @@
 """Removal of lines whose template recurs across documents.
 
-Lines are parsed by a tree of fixed depth: the number of words, then the leading words, up to
-three quarters of the line. Words with a digit are variable wherever they stand, and so are
-the words after the leading ones. Lines that end at the same leaf have the same template; one
-that many documents hold is boilerplate or a copied passage.
+Lines are parsed by a tree: the number of words, then the leading words, up to three quarters of the
+line, or all of a long one, whose end is prose rather than a field. Words with a digit are variable wherever
+they stand, unless most words have one: rows of numbers differ by them. Lines that end at the same leaf have
+the same template; one that many documents hold is boilerplate or a copied passage.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmetrics.llm.near_duplicates import near_duplicates
-from feedmetrics.llm.shared import stored
+from feedmetrics.llm.shared import look_up, repeated_ids, stored, with_row_ids
 
 SHORT_BELOW = 5  # lines of fewer words often recur by chance
 WHOLE_BELOW = 8  # lines of fewer words have no variable end
+PROSE_FROM = 16  # and so have lines of at least so many
 LONG_FROM = 12  # as many leading words without a digit never recur by chance
 RECURRING_FROM = 3  # documents that must hold a line
 LONG_RECURRING_FROM = 2  # and a long one
@@ -34,8 +35,11 @@ LINES = "id {id}, template long, needed int, share double, lines array<int>"
 def template(words: list[str]) -> tuple[int, int]:
     """The leaf of a line, a hash of its number of words and its leading words, and how many
     documents must hold it."""
-    leading = words if len(words) < WHOLE_BELOW else words[: -(-3 * len(words) // 4)]
+    has_end = WHOLE_BELOW <= len(words) < PROSE_FROM
+    leading = words[: -(-3 * len(words) // 4)] if has_end else words
     path = ["*" if VARIABLE.fullmatch(word) else word for word in leading]
+    if 2 * path.count("*") > len(path):
+        path = words
     if len(words) < SHORT_BELOW:
         needed = SHORT_RECURRING_FROM
     else:
@@ -83,7 +87,9 @@ def recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     lines = found.join(recurring, "template").groupBy("id")
     lines = stored(lines.agg(F.sum("share").alias("share"), F.flatten(F.collect_list(lost)).alias("dropped_lines")), "recurring-lines")
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    compared = near_duplicates(rows.join(lines.where(F.col("share") >= COPY_FROM), "id", "left_semi"), doc_id="id", text="text")
+    suspects = lines.where(F.col("share") >= COPY_FROM).select("id", F.lit(True).alias("suspect"))
+    suspects = stored(look_up(rows, suspects, "id").where("suspect").select("id", "text"), "compared-texts")
+    compared = near_duplicates(suspects, doc_id="id", text="text")
     compared = stored(compared.select("id", "component"), "compared")
     groups = compared.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
     copies = compared.join(groups, "component").select("id")
@@ -96,9 +102,10 @@ def drop_recurring_lines(documents: DataFrame, doc_id: str = "doc_id", text: str
 
     All rows and columns stay; ``dropped_lines`` is added (or replaced): the numbers, from 0, of
     the lines taken out, null where there are none. Null texts and rows without an id stay as
-    they are. Rows that repeat an id count as further documents but lose the same lines.
+    they are. Rows that share an id but not the text are documents of their own; exact copies of a row lose the same lines.
     """
-    dropped = recurring_lines(documents, doc_id, text).withColumnRenamed("id", "line_owner")
-    rows = documents.drop("dropped_lines").join(dropped, F.col(doc_id) == F.col("line_owner"), "left").drop("line_owner")
+    rows = with_row_ids(documents.drop("dropped_lines"), repeated_ids(documents, doc_id), doc_id, text, "line_owner_row")
+    dropped = recurring_lines(rows, "line_owner_row", text).withColumnRenamed("id", "line_owner_row")
+    rows = look_up(rows, dropped, "line_owner_row").drop("line_owner_row")
     kept = F.filter(F.split(text, "\n", -1), lambda line, number: ~F.array_contains("dropped_lines", number))
     return rows.withColumn(text, F.when(F.col("dropped_lines").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")))

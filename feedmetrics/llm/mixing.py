@@ -24,7 +24,7 @@ def estimated_tokens(text: Column) -> Column:
 def divide_budget(leaves: DataFrame, levels: list[str], budget: float, weights: dict[str, dict[str, float]]) -> DataFrame:
     """Add each leaf's ``budget`` to a table of leaves: the ``levels`` and a ``capacity`` in tokens.
 
-    Weights are given by level and name; a missing one is 1. Among siblings in order of
+    Weights are given by level and name; a missing one is 1, and 0 leaves a name out. Among siblings in order of
     capacity for their weight, ``share`` is what a unit of weight gets if all before are used up;
     its greatest value is the share at which the parent's budget is spent.
     """
@@ -36,11 +36,11 @@ def divide_budget(leaves: DataFrame, levels: list[str], budget: float, weights:
         nodes = leaves.groupBy(*family, level).agg(F.sum("capacity").alias("capacity")).withColumn("weight", weight)
         nodes = nodes.join(parents, family) if parents is not None else nodes.withColumn("parent_budget", F.lit(float(budget)))
         siblings = Window.partitionBy(*family)
-        by_supply = siblings.orderBy(F.col("capacity") / F.col("weight"), level)
+        by_supply = siblings.orderBy(F.try_divide("capacity", "weight").asc_nulls_last(), level)
         used = F.sum("capacity").over(by_supply.rowsBetween(Window.unboundedPreceding, 0)) - F.col("capacity")
         weight_left = F.sum("weight").over(by_supply.rowsBetween(0, Window.unboundedFollowing))
-        nodes = nodes.withColumn("share", (F.col("parent_budget") - used) / weight_left)
-        filled = F.least(F.col("capacity"), F.col("weight") * F.max("share").over(siblings))
+        nodes = nodes.withColumn("share", F.try_divide(F.col("parent_budget") - used, weight_left))
+        filled = F.least(F.col("capacity"), F.col("weight") * F.coalesce(F.max("share").over(siblings), F.lit(0.0)))
         family = [*family, level]
         parents = nodes.withColumn("budget", F.greatest(filled, F.lit(0.0))).select(*family, F.col("budget").alias("parent_budget"))
     return leaves.join(parents.withColumnRenamed("parent_budget", "budget"), levels)
@@ -103,10 +103,10 @@ def mix_documents(
     plan = divided.select(*names, whole.alias("whole_epochs"), (F.col("budget") - whole * F.col("supply")).alias("rest"))
     plan = stored(plan, "leaf-budgets")
     ends = stored(plan.join(epoch_ends(sizes, plan, names, seed), names, "left").drop("rest"), "epoch-ends")
-    id_column = F.col(doc_id).alias("id")
+    ends = ends.withColumnsRenamed({"whole_epochs": "mix_whole_epochs", "end": "mix_end"})
     chosen = documents.withColumns(leaf).join(ends, names)
-    in_last = F.xxhash64(F.lit(seed), "whole_epochs", id_column) < F.col("end")
-    times = F.col("whole_epochs") + F.when(in_last, 1).otherwise(0)
+    in_last = F.xxhash64(F.lit(seed), "mix_whole_epochs", F.col(doc_id)) < F.col("mix_end")
+    times = F.col("mix_whole_epochs") + F.when(in_last, 1).otherwise(0)
     chosen = chosen.withColumn("mix_times", times.cast("int")).where(F.col("mix_times") > 0)
     kept = [column for column in documents.columns if column != "epoch"]
     return chosen.select(*kept, F.explode(F.sequence(F.lit(0), F.col("mix_times") - 1)).alias("epoch"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmetrics.llm.components import connected_components
-from feedmetrics.llm.shared import stored
+from feedmetrics.llm.shared import repeated_ids, stored, with_row_ids
 from feedmetrics.llm.words import WordHasher, mixed
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -228,6 +228,18 @@ def near_duplicates(
     documents. An empty table gives no rows, and other columns are ignored.
     """
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
+    repeated = repeated_ids(rows, "id")
+    if repeated is None:
+        return _linked_rows(rows, words, percent)
+    rows = with_row_ids(rows, repeated, "id", "text", "row")
+    found = stored(_linked_rows(rows.select(F.col("row").alias("id"), "text"), words, percent), "linked-rows")
+    found = found.withColumnRenamed("id", "row").join(rows.select("row", "id").distinct(), "row")
+    names = found.groupBy("component").agg(F.min("id").alias("name"))
+    return found.join(names, "component").select("id", "n_shingles", F.col("name").alias("component"))
+
+
+def _linked_rows(rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """``near_duplicates`` of (id, text) rows, in which an id comes again only with the same text."""
     sketches = stored(sketch_documents(rows, words), "sketches")
     filled = sketches.where("n_shingles > 0")
     sets = stored(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedmetrics.llm import nearest_vectors as nearest
 from feedmetrics.llm import language, line_templates, mixing, near_duplicates, resampling, secrets, sharding, tokens, top_products, toxicity
-from feedmetrics.llm.shared import shared_folder
+from feedmetrics.llm.shared import look_up, shared_folder
 from feedmetrics.sources.tables import read_table
 
 
@@ -49,11 +49,8 @@ def _held_out() -> Column:
 
 
 def labelled_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents that may be learned from.
-
-    Labels grow with the documents, so the join is planned alike at every size.
-    """
-    return documents.where(~_held_out()).join(labels.select("doc_id", "toxic").hint("merge"), "doc_id")
+    """Labelled documents that may be learned from; no other text is moved."""
+    return look_up(documents.where(~_held_out()), labels.select("doc_id", "toxic"), "doc_id").where("toxic IS NOT NULL")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

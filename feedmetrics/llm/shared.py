@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +33,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     recompute it nor depend on the executors that made it."""
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
+    if (paths := _noted.get()) is not None:
+        paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -50,3 +55,40 @@ def look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
     passes = F.coalesce(F.getbit("sieve_bits", hashed.bitwiseAND(63).cast("int")), F.lit(0)) == 1
     matched = held.where(passes).select(rows.columns).join(found.hint("merge"), key, "left")
     return matched.unionByName(held.where(~passes).select(rows.columns), allowMissingColumns=True)
+
+
+def repeated_ids(rows: DataFrame, row_id: str) -> DataFrame | None:
+    """Ids that several rows share, or None if there are none."""
+    found = rows.where(F.col(row_id).isNotNull()).groupBy(row_id).count().where("count > 1").select(row_id)
+    found = stored(found, "repeated-ids")
+    return None if found.isEmpty() else found
+
+
+def with_row_ids(rows: DataFrame, repeated: DataFrame | None, row_id: str, text: str, name: str) -> DataFrame:
+    """``rows`` with a column ``name`` that tells rows of another text apart: the id itself, or a hash of id and
+    text where several rows share the id. Only those rows are moved."""
+    if repeated is None:
+        return rows.withColumn(name, F.col(row_id))
+    marked = look_up(rows, repeated.withColumn("id_repeats", F.lit(True)), row_id)
+    hashed = F.xxhash64(row_id, text).cast(rows.schema[row_id].dataType)
+    return marked.withColumn(name, F.when(F.col("id_repeats"), hashed).otherwise(F.col(row_id))).drop("id_repeats")
+
+
+_noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
+
+
+@contextmanager
+def noting_stored(paths: list[str]) -> Iterator[None]:
+    """Add the folders that ``stored`` writes within this block to ``paths``."""
+    before = _noted.set(paths)
+    try:
+        yield
+    finally:
+        _noted.reset(before)
+
+
+def remove_stored(spark: SparkSession, paths: list[str]) -> None:
+    """Delete folders noted earlier in this run, and forget them. Nothing may read them any more."""
+    while paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
