@@ -21,12 +21,13 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from feedmetrics.operators.messages import topic_listing
-from feedmetrics.plans import catalog, jobs, publishing
+from feedmetrics.plans import catalog, jobs, post_table, publishing
 from feedmetrics.sinks.files import overwrite_csv, write_table
 from feedmetrics.sources.topics import TopicCluster, read_topics
 from feedmetrics.streaming import engagement as stream_eng
 from feedmetrics.streaming import feed as stream_feed
 from feedmetrics.streaming import postal as stream_postal
+from feedmetrics.streaming.sessions import start_poster_sessions
 
 REPORTS = sorted(
     name
@@ -98,6 +99,35 @@ def _parser() -> argparse.ArgumentParser:
     _add_connection(accounts)
     accounts.add_argument("--topic", default="db-accounts")
 
+    relay_rows = sub.add_parser("relay-new-rows", help="publish the rows a database table gained since the last run")
+    relay_rows.add_argument("--url", required=True)
+    relay_rows.add_argument("--table", required=True)
+    relay_rows.add_argument("--user")
+    relay_rows.add_argument("--password")
+    relay_rows.add_argument("--driver")
+    relay_rows.add_argument("--key-column", required=True, help="numeric column that rises with every new row")
+    relay_rows.add_argument("--columns", nargs="+", required=True)
+    relay_rows.add_argument("--connections", type=int, default=8)
+    relay_rows.add_argument("--state", required=True, help="folder that keeps what has been published")
+    _add_connection(relay_rows)
+    relay_rows.add_argument("--topic", default="customers")
+
+    posts = sub.add_parser("post-table", help="bring the table of current posts up to date from the post topics")
+    _add_connection(posts)
+    posts.add_argument("--starting", default="earliest")
+    posts.add_argument("--topics", nargs="+", default=list(stream_eng.POST_TOPICS))
+    posts.add_argument("--posts", required=True, help="folder of the post table")
+    posts.add_argument("--rejects", required=True, help="folder of unusable messages and their reasons")
+
+    sessions = sub.add_parser("poster-sessions", help="follow posters' sessions of activity and write those that ended")
+    _add_connection(sessions)
+    sessions.add_argument("--starting", choices=["earliest", "latest"], default="earliest")
+    sessions.add_argument("--topics", nargs="+", default=list(stream_eng.POST_TOPICS))
+    sessions.add_argument("--output", required=True)
+    sessions.add_argument("--checkpoint", required=True)
+    sessions.add_argument("--silence", default="30 minutes")
+    sessions.add_argument("--lateness", default="3 days")
+
     retail = sub.add_parser("retail-job", help="enrich daily retail CSV files into a table partitioned by day")
     retail.add_argument("--input", required=True)
     retail.add_argument("--output", required=True)
@@ -168,6 +198,17 @@ def run(argv: Sequence[str] | None = None, spark: SparkSession | None = None) ->
             partition_column=args.partition_column, lower_bound=args.lower_bound, upper_bound=args.upper_bound,
             num_partitions=args.slices,
         )
+    elif args.command == "relay-new-rows":
+        props = {k: v for k, v in (("user", args.user), ("password", args.password), ("driver", args.driver)) if v}
+        publishing.relay_new_rows(
+            spark, args.url, args.table, args.key_column, args.columns, _cluster(args), args.topic, args.state, props, args.connections
+        )
+    elif args.command == "post-table":
+        post_table.run_post_table_job(spark, _cluster(args), args.topics, args.posts, args.rejects, args.starting)
+    elif args.command == "poster-sessions":
+        start_poster_sessions(
+            spark, _cluster(args), args.output, args.checkpoint, args.topics, args.silence, args.lateness, starting=args.starting
+        ).awaitTermination()
     elif args.command == "retail-job":
         jobs.run_retail_batch_job(spark, args.input, args.output, args.now, args.multi_line)
     elif args.command == "orders-job":
