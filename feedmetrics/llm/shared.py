@@ -70,8 +70,10 @@ def with_row_ids(rows: DataFrame, repeated: DataFrame | None, row_id: str, text:
     if repeated is None:
         return rows.withColumn(name, F.col(row_id))
     marked = look_up(rows, repeated.withColumn("id_repeats", F.lit(True)), row_id)
-    hashed = F.xxhash64(row_id, text).cast(rows.schema[row_id].dataType)
-    return marked.withColumn(name, F.when(F.col("id_repeats"), hashed).otherwise(F.col(row_id))).drop("id_repeats")
+    kind = rows.schema[row_id].dataType.simpleString()
+    kind = "long" if kind in ("tinyint", "smallint", "int", "bigint") else kind
+    hashed = F.shiftrightunsigned(F.xxhash64(row_id, text), 1).cast(kind)  # never below 0, and so rarely the smallest id
+    return marked.withColumn(name, F.when(F.col("id_repeats"), hashed).otherwise(F.col(row_id).cast(kind))).drop("id_repeats")
 
 
 _noted: ContextVar[list[str] | None] = ContextVar("noted", default=None)
