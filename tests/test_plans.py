@@ -58,8 +58,9 @@ def test_payloads_are_parsed_once(spark):
 
 
 # Jobs whose single-partition step handles a bounded row count: the global count
-# combines one partial count per task, the report order ranks at most 97 labels.
-BOUNDED_SINGLE_PARTITION = {"row_count", "sort_rows"}
+# combines one partial count per task, the report order ranks at most 97 labels, and
+# client scores add up one total per range of values.
+BOUNDED_SINGLE_PARTITION = {"row_count", "sort_rows", "retail_client_value"}
 
 
 @pytest.mark.parametrize("name", JOBS)
