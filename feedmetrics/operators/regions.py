@@ -32,11 +32,13 @@ def state_in_force(posts: DataFrame, records: DataFrame) -> DataFrame:
         "code", _slot(F.col("since")).alias("slot"), F.struct("since", "partition", "offset", "state").alias("record")
     )
     coded = posts.where(F.col("code").isNotNull()).withColumn("slot", _slot(F.col("event_date")))
-    slots = placed.groupBy("code", "slot").agg(F.max("record").alias("last"))
+    newest = F.row_number().over(Window.partitionBy("code", "slot").orderBy(F.desc("record")))
+    slots = placed.withColumn("turn", newest).where("turn = 1").drop("turn")
     slots = slots.unionByName(coded.select("code", "slot").distinct(), allowMissingColumns=True)
-    slots = slots.groupBy("code", "slot").agg(F.max("last").alias("last"))
-    earlier = Window.partitionBy("code").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    opening = slots.select("code", "slot", F.last("last", ignorenulls=True).over(earlier).alias("record")).where("record IS NOT NULL")
+    earlier = Window.partitionBy("code").orderBy("slot").rangeBetween(Window.unboundedPreceding, -1)
+    slots = slots.withColumn("before", F.last("record", ignorenulls=True).over(earlier))
+    # Only slots with posts need the record from before them.
+    opening = slots.where("record IS NULL AND before IS NOT NULL").select("code", "slot", F.col("before").alias("record"))
 
     post = F.struct(*posts.columns).alias("post")
     events = placed.unionByName(opening).withColumn("at", F.col("record.since"))

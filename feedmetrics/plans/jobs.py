@@ -149,18 +149,28 @@ def upsert_engagement(spark: SparkSession, partials: DataFrame, kpi_folder: str,
     batch, so merging the same partial rows again changes nothing. The merged table in
     ``<kpi_folder>/merged`` has one row per bucket; days without new figures keep their files.
     """
-    written = f"{kpi_folder}/partials"
+    written, batch_days = f"{kpi_folder}/partials", f"{kpi_folder}/batch-days"
     rows = partials.select(batch_column, *engagement.BUCKET, "post_count", "reposted_count").persist()
     try:
         days = {row.event_day for row in rows.select("event_day").distinct().collect()}
         current = rows
+        listed = rows.select(batch_column, "event_day").distinct()
+        batches = rows.select(batch_column).distinct()
+        earlier_days: list[str | None] = []
+        # The list of each batch's days is small beside the figures, so a merge doesn't read their whole history.
+        known = next((folder for folder in (batch_days, written) if path_exists(spark, folder)), None)
+        if known:
+            earlier = spark.read.schema(listed.schema).parquet(known).join(batches, batch_column, "left_semi")
+            earlier_days = [row.event_day for row in earlier.select("event_day").distinct().collect()]
+            if known == written:
+                listed = listed.union(spark.read.schema(listed.schema).parquet(written).distinct())
+        # Listed before the figures are written, so that a run that stops in between leaves no day unknown.
+        listed.coalesce(1).write.mode("append").parquet(batch_days)
         if path_exists(spark, written):
             stored = spark.read.schema(rows.schema).parquet(written)
-            batches = rows.select(batch_column).distinct()
-            earlier = stored.join(batches, batch_column, "left_semi").select("event_day").distinct()
             # A replayed batch may lack a day that it had before (posts without a time count on the
             # day of the run). A row without counts makes sure that this day is written again too.
-            gone = [(row.event_day,) for row in earlier.collect() if row.event_day not in days]
+            gone = [(day,) for day in earlier_days if day not in days]
             days.update(day for day, in gone)
             others = stored.where(F.col("event_day").isin(*days) & F.col(batch_column).isNotNull())
             current = rows.unionByName(others.join(batches, batch_column, "left_anti"))
