@@ -20,6 +20,7 @@ from feedmetrics.llm.words import mixed
 
 LENGTHS = (1, 2, 3, 4)
 GRAM_BITS = 14  # n-grams are told apart by this much of their hash
+LANGUAGES = 200  # at most so many languages are learned, the most frequent ones
 TEXTS_PER_LANGUAGE = 1000  # at most so many texts of each language are learned from
 LANDMARKS_PER_LANGUAGE = 100
 RIDGE = 1e-2
@@ -83,8 +84,8 @@ def fit_language_identifier(
     """Learn from texts of known language and return a function from a text column to a struct
     (lang, score).
 
-    At most TEXTS_PER_LANGUAGE texts of each language are used, chosen by a hash of their id;
-    rows without text or language, and texts without a letter, teach nothing. ``lang`` is a
+    At most TEXTS_PER_LANGUAGE texts of each of the LANGUAGES most frequent languages are used, chosen
+    by a hash of their id; rows without text or language, and texts without a letter, teach nothing. ``lang`` is a
     learned language, or ``und`` with score 0 for a text that is null or has no letter, and for
     every text when nothing was learned. ``score`` (0 to 1) is the regression's value for it.
     """
@@ -92,8 +93,13 @@ def fit_language_identifier(
     rows = labelled.select(
         F.col(row_id).alias("id"), F.col(text).alias("text"), F.col(language).cast("string").alias("lang")
     ).where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull())
+    # A language's smallest hashes are chosen. A threshold that about twice as many rows pass keeps the rest of a
+    # frequent language from being sorted.
+    counts = F.broadcast(rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES))
+    place = F.xxhash64("id") / 2.0**64 + 0.5
+    few = rows.select("id", "lang").join(counts, "lang").where(place * F.col("count") <= 2 * TEXTS_PER_LANGUAGE)
     turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= TEXTS_PER_LANGUAGE)
+    chosen = few.select("id", "lang", turn.alias("turn")).where(F.col("turn") <= TEXTS_PER_LANGUAGE)
 
     @F.pandas_udf("binary")
     def grams(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

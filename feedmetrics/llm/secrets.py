@@ -115,11 +115,15 @@ def sample_tokens(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def random_spans(text: str, known: list[Span], ratios: np.ndarray) -> list[Span]:
-    """Tokens outside of the known spans that look random; numbers alone are none."""
+    """Tokens outside of the known spans, which come by start, that look random; numbers alone are none."""
     found = []
+    at = reach = 0  # known spans that start before the token's end, and where the last of them ends
     for token in LONG_TOKEN.finditer(text):
         start, end = token.span()
-        if any(start < known_end and known_start < end for _, known_start, known_end in known):
+        while at < len(known) and known[at][1] < end:
+            reach = max(reach, known[at][2])
+            at += 1
+        if start < reach:
             continue
         if re.search("[A-Za-z]", token[0]) and ratios[steps([token[0]])].mean() >= LEAST_RATIO:
             found.append((RANDOM, start, end))

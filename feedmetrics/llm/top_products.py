@@ -27,6 +27,7 @@ LENGTH_GROUPS = 8  # lengths kept apart when vectors are dealt into blocks
 BUCKET = 512  # vectors of a block, in order of length, that share their thresholds
 COORDINATES_FROM = 0.5  # the local cosine from which coordinates prune better than lengths
 FOCUS = 3  # coordinates compared: those where the query is largest
+SPARSE_BELOW = 0.02  # share of pairs left by pruning below which they are multiplied one by one
 SLACK = 1e-9  # more than the rounding error of a cosine
 LONG = 2**63 - 1
 
@@ -44,6 +45,18 @@ def _by_coordinates(asked: np.ndarray, directions: np.ndarray, cosine: np.ndarra
     return possible
 
 
+def _products(asked: np.ndarray, bucket: np.ndarray, possible: np.ndarray) -> np.ndarray:
+    """Inner products of the possible pairs, and minus infinity for the others."""
+    products = np.full(possible.shape, -np.inf)
+    if possible.mean() < SPARSE_BELOW:
+        rows, columns = np.nonzero(possible)
+        products[rows, columns] = np.einsum("ij,ij->i", asked[rows], bucket[columns])
+    else:
+        columns = np.flatnonzero(possible.any(axis=0))
+        products[:, columns] = np.where(possible[:, columns], asked @ bucket[columns].T, -np.inf)
+    return products
+
+
 def search_by_length(queries: Block, candidates: Block, best: BestOfQuery) -> None:
     query_ids, asked = queries
     lengths = np.linalg.norm(candidates[1], axis=1)
@@ -76,7 +89,7 @@ def search_by_length(queries: Block, candidates: Block, best: BestOfQuery) -> No
                 long_enough = bucket_lengths[None, :] >= needed_length[live, None] * (1 - SLACK)
                 possible = long_enough | (cosine[live] <= 0)[:, None]
             possible &= query_ids[live, None] != bucket_ids[None, :]
-            products = np.where(possible, asked[live] @ bucket.T, -np.inf)
+            products = _products(asked[live], bucket, possible)
             needed = np.maximum(best.least[live], largest(products, best.top))
             rows, columns = np.nonzero(possible & (products >= needed[:, None]))
             best.offer(live[rows], products[rows, columns].astype(np.int64), bucket_ids[columns])
