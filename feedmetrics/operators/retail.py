@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmetrics.functions.columns import (
@@ -158,6 +158,24 @@ def basket_rules(lines: DataFrame, least_support: float = 0.01) -> DataFrame:
     )
 
 
+def suggestions(lines: DataFrame, rules: DataFrame, top: int = 5) -> DataFrame:
+    """For each client, up to ``top`` goods that they haven't bought, by what buyers of their goods also buy.
+
+    ``rules`` are those of ``basket_rules``. A code counts with the most confident rule that leads to it from one of the
+    client's goods; ``because_of`` is that rule's ``bought``. Equal confidence ranks the smaller code first.
+    Cancellations and lines without a client or a code suggest nothing.
+    """
+    goods = lines.where(_is_purchase()).select(lenient_int("_c0").alias("client_id"), F.col("StockCode").alias("bought")).dropna().distinct()
+    found = goods.join(rules.select("bought", "also_bought", "confidence"), "bought")
+    found = found.select("client_id", F.col("also_bought").alias("suggested"), F.col("bought").alias("because_of"), "confidence")
+    # A client's own goods come first among the reasons for a code, and so rule it out.
+    owned = goods.select("client_id", F.col("bought").alias("suggested"), F.lit(None).cast("string").alias("because_of"), F.lit(float("inf")).alias("confidence"))
+    reason = F.row_number().over(Window.partitionBy("client_id", "suggested").orderBy(F.desc("confidence"), "because_of"))
+    best = found.union(owned).withColumn("reason", reason).where("reason = 1").where("because_of IS NOT NULL")
+    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("confidence"), "suggested"))
+    return best.withColumn("rank", rank).where(F.col("rank") <= top).select("client_id", "rank", "suggested", "because_of", "confidence")
+
+
 def client_value(lines: DataFrame) -> DataFrame:
     """Every client with a purchase: their last day, number of invoices and spend, each with a score from 1 to 5.
 

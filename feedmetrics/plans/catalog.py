@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmetrics.operators import engagement as eng
 from feedmetrics.operators import messages as msg
-from feedmetrics.operators import contributors, orders, postal, posts, regions, retail, text
+from feedmetrics.operators import contributors, orders, postal, posters, posts, regions, retail, text
 from feedmetrics.plans import views
 from feedmetrics.sources.tables import read_table
 
@@ -91,6 +91,11 @@ def distinct_posters_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return eng.distinct_posters(posts)
 
 
+def poster_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many posters of each first day came back on each later day."""
+    return posters.poster_retention(_post_messages(spark, tables_dir))
+
+
 # -------------------------------------------------------------------- messages
 
 
@@ -230,6 +235,12 @@ def retail_basket_rules(spark: SparkSession, tables_dir: str, least_support: flo
     return retail.basket_rules(_retail(spark, tables_dir), least_support)
 
 
+def retail_suggestions(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """Goods that each client may want, by what buyers of their goods also buy."""
+    lines = _retail(spark, tables_dir)
+    return retail.suggestions(lines, retail.basket_rules(lines), top)
+
+
 def retail_client_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every client's last day, invoices and spend, scored from 1 to 5."""
     return retail.client_value(_retail(spark, tables_dir))

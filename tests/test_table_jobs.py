@@ -11,13 +11,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from feedmetrics.functions.columns import lenient_int
+from feedmetrics.functions.columns import lenient_int, utc_day
 from feedmetrics.functions.schemas import ENVELOPE_SCHEMA
 from feedmetrics.operators import engagement, postal
 from feedmetrics.operators.contributors import contributor_groups
+from feedmetrics.operators.posters import poster_retention
 from feedmetrics.operators.ranking import count_lower
 from feedmetrics.operators.regions import regional_engagement
-from feedmetrics.operators.retail import basket_rules, client_value, retail_enrich
+from feedmetrics.operators.retail import basket_rules, client_value, retail_enrich, suggestions
 from feedmetrics.plans import language_guess, post_table
 from feedmetrics.plans.publishing import relay_new_rows
 from feedmetrics.sources.tables import read_table
@@ -164,6 +165,42 @@ def test_basket_rules(spark, tables):
     assert want and as_bag(basket_rules(lines, least).collect()) == as_bag(want)
 
 
+def test_suggestions(spark, tables):
+    lines = read_table(spark, tables, "retail_lines")
+    rules = basket_rules(lines, 0.003).checkpoint()
+    goods = defaultdict(set)
+    for row in lines.select(lenient_int("_c0").alias("client"), "InvoiceNo", "StockCode").dropna().collect():
+        if not row.InvoiceNo.startswith("C"):
+            goods[row.client].add(row.StockCode)
+    leads = defaultdict(list)
+    for row in rules.collect():
+        leads[row.bought].append((row.also_bought, row.confidence))
+    want = []
+    for client, owned in goods.items():
+        best = {}
+        for code in sorted(owned):
+            for suggested, confidence in leads[code]:
+                if suggested not in owned and confidence > best.get(suggested, (0,))[0]:
+                    best[suggested] = (confidence, code)
+        ranked = sorted((-confidence, suggested, code) for suggested, (confidence, code) in best.items())[:3]
+        want += [(client, rank, suggested, code, -less) for rank, (less, suggested, code) in enumerate(ranked, 1)]
+    assert want and as_bag(suggestions(lines, rules, top=3).collect()) == as_bag(want)
+
+
+def test_poster_retention(spark, tables):
+    messages = read_table(spark, tables, "post_messages")
+    posts = engagement.parse_posts(messages, fields=("event_date", "userid")).dropna()
+    days = defaultdict(set)
+    for row in posts.select("userid", F.unix_date(F.to_date(utc_day("event_date"))).alias("day")).collect():
+        days[row.userid].add(row.day)
+    posters = Counter(min(found) for found in days.values())
+    returned = Counter((min(found), day - min(found)) for found in days.values() for day in found)
+    result = poster_retention(messages).withColumn("first_day", F.unix_date("first_day")).collect()
+    assert {tuple(row[:4]) for row in result} == {(first, after, posters[first], n) for (first, after), n in returned.items()}
+    assert len(result) == len(returned) and sum(row.posters for row in result if row.days_after == 0) == len(days)
+    assert all(abs(row.returned_pct - 100 * row.returned / row.posters) <= 0.005000001 for row in result)
+
+
 def test_client_value(spark, tables):
     lines = read_table(spark, tables, "retail_lines")
     totals = retail_enrich(lines, keep=["file_name"]).select(lenient_int("client_id").alias("client_id"), "InvoiceNo", "line_total", "file_name")
