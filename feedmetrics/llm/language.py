@@ -108,9 +108,10 @@ def fit_language_identifier(
             found = (finder(text) for text in texts)
             yield pd.Series([None if one is None else np.packbits(one).tobytes() for one in found], dtype=object)
 
-    # The driver gets 2 KB a text, whatever its length.
-    learned = rows.join(chosen.drop("turn"), ["id", "lang"], "left_semi").select("lang", grams("text").alias("grams"))
-    sample = learned.where(F.col("grams").isNotNull()).toPandas()
+    # At most LANGUAGES * TEXTS_PER_LANGUAGE ids go to all tasks, and no text is moved. The driver gets 2 KB a text,
+    # whatever its length; a filter on the n-grams in Spark would have them worked out for all texts.
+    learned = rows.join(F.broadcast(chosen.drop("turn")), ["id", "lang"], "left_semi").select("lang", grams("text").alias("grams"))
+    sample = learned.toPandas().dropna()
     names, matrix = [], np.zeros((1 << GRAM_BITS, 0), np.float32)
     if len(sample):
         present = np.stack([np.unpackbits(np.frombuffer(one, np.uint8)) for one in sample["grams"]])
