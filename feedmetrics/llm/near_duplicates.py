@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmetrics.llm.components import connected_components
-from feedmetrics.llm.shared import repeated_ids, stored, with_row_ids
+from feedmetrics.llm.shared import repeated_ids, sifted, stored, with_row_ids
 from feedmetrics.llm.words import WordHasher, mixed
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -120,7 +120,7 @@ def _band_rows(sets: DataFrame) -> DataFrame:
 
 
 def _full_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(id, shingles) of the wanted ids: packed hashes in order."""
+    """(id, shingles) of the wanted ids, and perhaps of a few others: packed hashes in order. No text is moved."""
 
     def full(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher(WHITE_SPACE)
@@ -128,8 +128,8 @@ def _full_sets(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
             sets = [shingles(hasher(text or ""), words).tobytes() for text in batch["text"]]
             yield pd.DataFrame({"id": batch["id"], "shingles": sets})
 
-    found = rows.join(wanted, "id", "left_semi")
-    return found.mapInPandas(full, f"id {rows.schema['id'].dataType.simpleString()}, shingles binary")
+    likely, _ = sifted(rows, wanted, "id")
+    return likely.mapInPandas(full, f"id {rows.schema['id'].dataType.simpleString()}, shingles binary")
 
 
 def similar_sets(one: bytes, other: bytes, percent: int) -> bool:
@@ -230,16 +230,16 @@ def near_duplicates(
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).where(F.col("id").isNotNull())
     repeated = repeated_ids(rows, "id")
     if repeated is None:
-        return _linked_rows(rows, words, percent)
+        return _linked_rows(rows, words, percent, unique=True)
     rows = with_row_ids(rows, repeated, "id", "text", "row")
-    found = stored(_linked_rows(rows.select(F.col("row").alias("id"), "text"), words, percent), "linked-rows")
+    found = stored(_linked_rows(rows.select(F.col("row").alias("id"), "text"), words, percent, unique=False), "linked-rows")
     found = found.withColumnRenamed("id", "row").join(rows.select("row", "id").distinct(), "row")
     names = found.groupBy("component").agg(F.min("id").alias("name"))
     return found.join(names, "component").select("id", "n_shingles", F.col("name").alias("component"))
 
 
-def _linked_rows(rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """``near_duplicates`` of (id, text) rows, in which an id comes again only with the same text."""
+def _linked_rows(rows: DataFrame, words: int, percent: int, unique: bool) -> DataFrame:
+    """``near_duplicates`` of (id, text) rows, in which an id comes once (``unique``) or again only with the same text."""
     sketches = stored(sketch_documents(rows, words), "sketches")
     filled = sketches.where("n_shingles > 0")
     sets = stored(
@@ -251,7 +251,8 @@ def _linked_rows(rows: DataFrame, words: int, percent: int) -> DataFrame:
     in_bands = _band_rows(sets)
     groups = in_bands.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(in_bands.join(groups, "band"), "band-members")
-    full_sets = stored(_full_sets(rows, members.select("id").distinct(), words).dropDuplicates(["id"]), "full-sets")
+    full_sets = _full_sets(rows, members.select("id"), words)
+    full_sets = stored(full_sets if unique else full_sets.dropDuplicates(["id"]), "full-sets")
 
     centres, pairs = _central_pairs(members, sets, percent / 100 - ESTIMATE_MARGIN)
     known = stored(connected_components(_confirmed(pairs, full_sets, percent)), "components")

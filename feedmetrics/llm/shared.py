@@ -41,11 +41,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 SIEVE_BITS = 17  # a sieve has at most 2**SIEVE_BITS rows of 64 bits, whatever the number of keys
 
 
-def look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
-    """Left join of ``rows`` with ``found``, which has one row for a key at most; all their other columns differ.
+def sifted(rows: DataFrame, found: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose key may be among those of ``found``, and rows whose key surely isn't.
 
-    Few rows have a match, and rows may be large. So a sieve of the found keys goes to every task
-    first, and only rows that pass it are moved for the join; a false pass costs nothing else.
+    A sieve of the found keys, of bounded size, goes to every task, so no row is moved. Few keys beyond the found
+    ones pass as long as there are some millions of found keys at most; beyond that, ever more do.
     """
     hashed = F.xxhash64(key)
     word = F.shiftrightunsigned(hashed, 64 - SIEVE_BITS).alias("sieve_word")
@@ -53,8 +53,17 @@ def look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
     sieve = found.groupBy(word).agg(bit)
     held = rows.withColumn("sieve_word", word).join(F.broadcast(sieve), "sieve_word", "left")
     passes = F.coalesce(F.getbit("sieve_bits", hashed.bitwiseAND(63).cast("int")), F.lit(0)) == 1
-    matched = held.where(passes).select(rows.columns).join(found.hint("merge"), key, "left")
-    return matched.unionByName(held.where(~passes).select(rows.columns), allowMissingColumns=True)
+    return held.where(passes).select(rows.columns), held.where(~passes).select(rows.columns)
+
+
+def look_up(rows: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    """Left join of ``rows`` with ``found``, which has one row for a key at most; all their other columns differ.
+
+    Few rows have a match, and rows may be large. So only rows that pass a sieve of the found keys are moved for the
+    join; a false pass costs nothing else.
+    """
+    likely, others = sifted(rows, found, key)
+    return likely.join(found.hint("merge"), key, "left").unionByName(others, allowMissingColumns=True)
 
 
 def repeated_ids(rows: DataFrame, row_id: str) -> DataFrame | None:
