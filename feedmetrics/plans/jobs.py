@@ -137,8 +137,13 @@ def upsert_messages(spark: SparkSession, incoming: DataFrame, table_folder: str)
     fresh.withColumn("arrival_day", utc_day("timestamp")).write.mode("append").partitionBy("arrival_day").parquet(table_folder)
 
 
-def read_message_table(spark: SparkSession, table_folder: str) -> DataFrame:
-    return spark.read.schema(_MESSAGE_TABLE_SCHEMA).parquet(table_folder).select(*ENVELOPE_COLUMNS)
+def read_message_table(spark: SparkSession, table_folder: str, arrival_days: list[str] | None = None) -> DataFrame:
+    """The stored messages, of the given UTC arrival days only if there are any given."""
+    # Rows without an identity are no messages; they stand for days that lost all of theirs.
+    rows = spark.read.schema(_MESSAGE_TABLE_SCHEMA).parquet(table_folder).where("offset IS NOT NULL")
+    if arrival_days is not None:
+        rows = rows.where(F.col("arrival_day").isin(arrival_days))
+    return rows.select(*ENVELOPE_COLUMNS)
 
 
 def upsert_engagement(spark: SparkSession, partials: DataFrame, kpi_folder: str, batch_column: str = "batch_id") -> None:
