@@ -33,6 +33,7 @@ PIECE_START = regex.compile(r"(?<=\S)\s")
 STRETCH = 1 << 16  # characters cut into pieces at a time
 CACHED_PIECES = 200_000
 DECODED_TOKENS = 1 << 14  # tokens joined at a time when decoding
+RETURNED_TEXTS = 256  # texts whose results a task holds at a time
 
 RESULT = "token_ids binary, n_tokens long, decoded string"
 
@@ -164,6 +165,17 @@ class BytePairCodec:
         return "".join([*out, state.decode(b"", final=True)])
 
 
+def encoded_frames(codec: BytePairCodec, batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """Results of all texts in order, in frames of a few texts, so that a task never holds those of a whole batch."""
+    for texts in (batch[at : at + RETURNED_TEXTS] for batch in batches for at in range(0, len(batch), RETURNED_TEXTS)):
+        token_ids = [codec.encode(text or "") for text in texts]
+        yield pd.DataFrame({
+            "token_ids": token_ids,
+            "n_tokens": [len(ids) // 4 for ids in token_ids],
+            "decoded": [codec.decode(ids) for ids in token_ids],
+        })
+
+
 def encode_documents(documents: DataFrame, vocabulary_file: str, text: str = "text") -> DataFrame:
     """Add a column ``encoded`` with token_ids (packed little-endian unsigned 32-bit
     integers, as token files hold them), n_tokens and decoded, the text they give back.
@@ -177,13 +189,6 @@ def encode_documents(documents: DataFrame, vocabulary_file: str, text: str = "te
 
     @F.pandas_udf(RESULT)
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        codec = BytePairCodec(vocabulary.value)
-        for texts in batches:
-            token_ids = [codec.encode(text or "") for text in texts]
-            yield pd.DataFrame({
-                "token_ids": token_ids,
-                "n_tokens": [len(ids) // 4 for ids in token_ids],
-                "decoded": [codec.decode(ids) for ids in token_ids],
-            })
+        yield from encoded_frames(BytePairCodec(vocabulary.value), batches)
 
     return documents.withColumn("encoded", encoded(F.col(text)))

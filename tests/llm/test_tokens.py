@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -54,3 +55,10 @@ def test_documents_keep_their_rows_and_columns(odd_documents, no_documents):
         assert row.encoded.decoded == (row.text or "")
         assert row.encoded.n_tokens == len(row.encoded.token_ids) // 4
     assert tokens.encode_documents(no_documents, VOCABULARY).count() == 0
+
+
+def test_results_come_in_small_frames(codec):
+    texts = pd.Series([f"text {n}" for n in range(1000)])
+    frames = list(tokens.encoded_frames(codec, iter([texts, texts[:0], texts[:3]])))
+    assert max(map(len, frames)) <= 256
+    assert [text for frame in frames for text in frame.decoded] == [*texts, *texts[:3]]
