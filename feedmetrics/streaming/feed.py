@@ -33,9 +33,9 @@ def read_landed_feed(spark: SparkSession, landing_folder: str, max_files_per_tri
     return reader.json(landing_folder)
 
 
-def write_landed_feed(feed: DataFrame, landing_folder: str, mode: str = "append") -> None:
-    """Land feed posts as JSON-lines files with the timestamp format the stream reads."""
-    feed.write.mode(mode).option("timestampFormat", FEED_TIME_FORMAT).json(landing_folder)
+def write_landed_feed(feed: DataFrame, landing_folder: str, mode: str = "append", by: Iterable[str] = ()) -> None:
+    """Land feed posts as JSON-lines files with the timestamp format the stream reads, in a folder for each value of ``by``."""
+    feed.write.mode(mode).partitionBy(*by).option("timestampFormat", FEED_TIME_FORMAT).json(landing_folder)
 
 
 def relay_payload(posts: DataFrame, payload: str = "text") -> DataFrame:
