@@ -17,6 +17,7 @@ from feedmetrics.streaming import engagement as stream_eng
 from feedmetrics.streaming import feed as stream_feed
 from feedmetrics.streaming import postal as stream_postal
 from feedmetrics.streaming.sinks import IdleMarkerListener, read_status
+from feedmetrics.streaming.state import ROWS_PER_PART, state_parts, state_sized_for
 
 
 def land_messages(spark, cluster: TopicCluster, chunk: str, posts, start_offset: int = 0, topic="feed-posts", day: int = 1):
@@ -224,3 +225,22 @@ def test_idle_listener_marks_once_per_idle_spell(spark, workdir):
     after_end = marker_files()
     listener.onQueryIdle(SimpleNamespace(id="query-a"))
     assert marker_files() == after_end
+
+
+def test_state_has_as_many_parts_as_its_rows_call_for(spark, workdir):
+    session, cores = int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    assert cores < session - 1
+    assert [state_parts(spark, n) for n in (0, (cores + 1) * ROWS_PER_PART, 10**12)] == [cores, cores + 1, session]
+    cluster = TopicCluster(f"{workdir}/cluster")
+    run = dict(spark=spark, brokers=cluster.brokers, output_folder=f"{workdir}/posts", checkpoint=f"{workdir}/ck", available_now=True)
+
+    def parts_after(chunk, offset):
+        land_messages(spark, cluster, chunk, [("2024-03-01T09:01:00Z", "en", 1)], start_offset=offset)
+        query = stream_eng.start_post_parsing(**run)
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]["numShufflePartitions"]
+
+    with state_sized_for(spark, rows=1):
+        assert parts_after("c0", 0) == cores
+    assert int(spark.conf.get("spark.sql.shuffle.partitions")) == session
+    assert parts_after("c1", 1) == cores
