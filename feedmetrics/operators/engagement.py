@@ -66,15 +66,17 @@ def parse_posts(
     envelopes: DataFrame,
     fields: Sequence[str] | None = None,
     langs: Iterable[str] | None = DEFAULT_LANGS,
+    come_once: bool = False,
 ) -> DataFrame:
     """Distinct messages parsed into post columns, English and French only by default.
 
     Rows repeating (topic, partition, offset) are one message; the same post id
-    under two offsets stays two posts.
+    under two offsets stays two posts. ``come_once`` says that no row repeats another, as in a
+    stream that delivers each message once; then no shuffle is needed.
     """
     keyed = parse_post_payloads(envelopes.select(*MESSAGE_ID, "value"), fields, langs)
     wanted = list(POST_COLUMNS if fields is None else fields)
-    return distinct_messages(keyed).select(*wanted)
+    return (keyed if come_once else distinct_messages(keyed)).select(*wanted)
 
 
 def flatten_posts(envelopes: DataFrame) -> DataFrame:

@@ -201,10 +201,10 @@ def start_engagement_per_batch(
 
 
 def parsed_posts_writer(output_folder: str) -> BatchFunction:
-    """Batch function: the batch's messages parsed into English and French posts, one folder per batch."""
+    """Batch function: the batch's messages, each in it once, parsed into English and French posts, one folder per batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        eng.parse_posts(batch).write.mode("overwrite").parquet(batch_folder(output_folder, batch_id))
+        eng.parse_posts(batch, come_once=True).write.mode("overwrite").parquet(batch_folder(output_folder, batch_id))
 
     return write
 

@@ -102,3 +102,10 @@ def test_bucketed_message_table_deduplicates_without_a_shuffle(spark, workdir):
     stored = figures(spark.table(table))
     assert plan_text(stored).count("Exchange hashpartitioning") == 1
     assert as_bag(stored.collect()) == as_bag(figures(messages).collect())
+
+
+def test_messages_that_come_once_are_parsed_without_a_shuffle(spark):
+    messages = spark.read.parquet(f"{TABLES}/post_messages.parquet").dropDuplicates(["topic", "partition", "offset"]).localCheckpoint()
+    once = eng.parse_posts(messages, come_once=True)
+    assert "Exchange" not in plan_text(once)
+    assert as_bag(once.collect()) == as_bag(eng.parse_posts(messages).collect())
