@@ -151,6 +151,7 @@ def start_engagement_stream(
 def partial_figures_writer(output_folder: str, now=None, kpi_folder: str | None = None) -> BatchFunction:
     """Batch function: a batch's own figures as one CSV folder; an empty batch writes nothing.
 
+    The batch holds each message once. Only the few fields that the figures need are held while they are worked out.
     A batch whose messages all fail the language filter writes an empty folder
     and no marker: messages did arrive. With ``kpi_folder``, the batch's partial
     figures are also upserted under its batch id into a KPI table that holds one
@@ -158,18 +159,20 @@ def partial_figures_writer(output_folder: str, now=None, kpi_folder: str | None
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        posts = eng.parse_posts(batch, fields=eng.FIGURE_FIELDS)
-        figures = eng.engagement_by_quarter_hour(eng.quarter_hour_buckets(posts), now).persist()
+        posts = eng.parse_posts(batch, fields=(*eng.FIGURE_FIELDS, "lang"), langs=None, come_once=True).persist()
+        kept = posts.where(F.col("lang").isin(list(eng.DEFAULT_LANGS)))
+        figures = eng.engagement_by_quarter_hour(eng.quarter_hour_buckets(kept), now).persist()
         try:
+            if posts.isEmpty():
+                return
             overwrite_csv(figures, batch_folder(output_folder, batch_id), single_file=True)
             if kpi_folder is not None:
                 upsert_engagement(batch.sparkSession, figures.withColumn("batch_id", F.lit(batch_id)), kpi_folder)
         finally:
             figures.unpersist()
+            posts.unpersist()
 
-    return read_once(write)
+    return write
 
 
 def start_engagement_per_batch(
