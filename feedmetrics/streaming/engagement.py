@@ -70,8 +70,12 @@ def closed_bucket_figures(
     latest = F.col("timestamp") + F.expr(f"INTERVAL {clock_tolerance}")
     is_impossible = F.col("event_date") > latest
     named = F.struct(utc_day("event_date").alias("day"), quarter_hour_label("event_date").alias("quarter_hour"))
-    parsed = parsed.withColumn("named", F.when(is_impossible, named))
-    parsed = parsed.withColumn("event_date", F.when(F.col("named").isNotNull(), latest).otherwise(F.col("event_date")))
+    time = F.struct(
+        F.when(is_impossible, latest).otherwise(F.col("event_date")).alias("event_date"), F.when(is_impossible, named).alias("named")
+    )
+    # A one-row generator keeps the filters on the time above it. Over a plain projection, the optimizer would
+    # work out the time of every message several times more in the filter itself.
+    parsed = parsed.select(*MESSAGE_ID, "id", "retweetCount", "lang", F.inline(F.array(time)))
     timed = parsed.where(F.col("event_date").isNotNull()).withWatermark("event_date", watermark_delay)
     kept = timed.where(above_watermark(F.col("lang").isin(list(langs)), "event_date"))
     if deduplicate:

@@ -26,8 +26,10 @@ def poster_sessions(
     move the time on, those in ``langs`` count. State holds one row for each open session, not its posts.
     """
     fields = ("event_date", "userid", "lang", "retweetCount")
-    posts = parse_post_payloads(envelopes, fields=fields, langs=None).where(F.col("event_date").isNotNull())
-    timed = posts.withWatermark("event_date", lateness)
+    posts = parse_post_payloads(envelopes, fields=fields, langs=None)
+    # A one-row generator keeps the filters on the time above it, as in the engagement stream.
+    posts = posts.select(*MESSAGE_ID, "userid", "lang", "retweetCount", F.inline(F.array(F.struct("event_date"))))
+    timed = posts.where(F.col("event_date").isNotNull()).withWatermark("event_date", lateness)
     counted = F.col("lang").isin(list(langs)) & F.col("userid").isNotNull()
     once = timed.where(above_watermark(counted, "event_date")).dropDuplicates([*MESSAGE_ID, "event_date"])
     sessions = once.groupBy(F.session_window("event_date", silence), "userid").agg(

@@ -9,6 +9,8 @@ import pytest
 
 from feedmetrics.operators import engagement as eng
 from feedmetrics.plans import catalog, jobs
+from feedmetrics.streaming.engagement import closed_bucket_figures
+from feedmetrics.streaming.sessions import poster_sessions
 from tests.conftest import as_bag, tables_dir
 
 TABLES = tables_dir("sf0.01")
@@ -109,3 +111,9 @@ def test_messages_that_come_once_are_parsed_without_a_shuffle(spark):
     once = eng.parse_posts(messages, come_once=True)
     assert "Exchange" not in plan_text(once)
     assert as_bag(once.collect()) == as_bag(eng.parse_posts(messages).collect())
+
+
+@pytest.mark.parametrize("job", [lambda messages: closed_bucket_figures(messages, deduplicate=False), poster_sessions])
+def test_event_time_jobs_work_out_the_time_of_a_message_once(spark, job):
+    physical = plan_text(job(spark.read.parquet(f"{TABLES}/post_messages.parquet")))
+    assert physical.count("RLIKE(") == 1, physical
